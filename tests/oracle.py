@@ -60,14 +60,17 @@ def rows(pdf: pd.DataFrame, digits: int) -> list[tuple]:
 
 
 def spark_rows(df, digits: int = 9) -> tuple[list[str], list[tuple]]:
-    pdf = pd.DataFrame([r.asDict(recursive=True) for r in df.collect()], columns=df.columns)
+    pdf = pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns).astype(object)
     return list(df.columns), rows(pdf, digits)
 
 
 def duck_rows(base_dir: str, sql: str, digits: int = 9) -> tuple[list[str], list[tuple]]:
     con = duck(base_dir)
-    pdf = con.execute(sql).df()
-    return list(pdf.columns), rows(pdf, digits)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    pdf = pd.DataFrame.from_records(cur.fetchall(), columns=cols, coerce_float=False)
+    pdf = pdf.astype(object)
+    return cols, rows(pdf, digits)
 
 
 def assert_same(df, base_dir: str, sql: str, digits: int = 9) -> None:
