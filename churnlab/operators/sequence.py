@@ -8,6 +8,9 @@ cut a hot key into many partitions.  Each task scans its own chunk of a key
 with ordinary window functions, and the values that cross a partition edge
 (previous row, next row, counts and running totals of earlier chunks) are
 patched in from a carry table with at most two rows per partition.
+
+The chunk table is written once to the shared folder (an action), and the
+carry table and the result are both read from that copy.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from churnlab.sources.stage import stage
+
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 # How the totals of earlier chunks combine into a carried value.
 _CARRY = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.sum}
@@ -89,6 +94,10 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column | str], *,
         local = (local.withColumn(f"_run_{r.name}", fn(r.column).over(frame))
                  .withColumn(f"_tot_{r.name}", fn(r.column).over(chunk_all)))
 
+    # Both branches below read one written copy, so they agree on the partition ids
+    # even when the input's row order (and so the sampled range bounds) would vary.
+    local = stage(local, "ordered_scan")
+
     # Chunks that touch a partition edge: the first and last key of each partition.
     edge = (local.filter((F.col("_rn") == 1) & ((key_struct == F.col("_pfirst")) |
                                                 (key_struct == F.col("_plast"))))

@@ -16,6 +16,7 @@ from churnlab.operators import clean, encode, profile
 from churnlab.plans._sql import ANALYSIS_CTE, CURRENT_CTE, parse_number_expr
 from churnlab.schemas import CUSTOMER_COLUMNS
 from churnlab.session import new_job_dir
+from churnlab.sources.stage import stage
 from churnlab.sources.tables import read_table
 from churnlab.vocab import CATEGORY_VOCAB, LABEL_ENCODED, ONE_HOT, SCALED
 
@@ -26,16 +27,8 @@ TEXT_COLUMNS = ["customerID", *[c for c in CATEGORY_VOCAB if c != "Churn"], "Chu
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared folder and read it back.
-
-    Later passes read the table instead of recomputing the plan, lineage is
-    cut (a lost executor costs a re-read, not a recompute), and the read-back
-    plan carries none of the upstream expressions into later optimizations.
-    """
-    spark = df.sparkSession
-    path = f"{new_job_dir(spark, 'stages')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` to the shared folder and read it back (see :func:`stage`)."""
+    return stage(df, name)
 
 
 def analysis(spark: SparkSession, base_dir: str) -> DataFrame:

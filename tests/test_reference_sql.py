@@ -1,0 +1,50 @@
+"""Every job that has reference SQL returns the same rows as DuckDB running that SQL.
+
+Run on the smallest tables and on the copy with nulls, repeated rows and keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from churnlab.plans import accounts, analysis, backtests, explore, feed, monitor
+from tests.oracle import assert_same
+
+JOBS = [
+    (accounts, "land_account_snapshots"), (accounts, "current_accounts"),
+    (accounts, "validate_accounts"), (accounts, "quarantine_summary"),
+    (analysis, "schema_report"), (analysis, "numeric_profile"), (analysis, "categorical_profile"),
+    (analysis, "parse_total_charges"), (analysis, "missing_value_report"),
+    (analysis, "median_imputation_values"), (analysis, "completeness_gate"),
+    (analysis, "scaling_ranges"), (analysis, "preprocess_accounts"),
+    (analysis, "label_encoding_vocabulary"), (analysis, "one_hot_levels"),
+    (analysis, "preview_accounts"), (analysis, "charges_profile_by_contract"),
+    (explore, "contract_churn_crosstab"), (explore, "churn_rate_by_contract"),
+    (explore, "chi_square_contract_churn"), (explore, "class_balance"),
+    (explore, "tenure_group_counts"), (explore, "churn_rate_by_tenure_group"),
+    (explore, "numeric_correlations"), (explore, "monthly_charges_histogram"),
+    (explore, "monthly_charges_density"), (explore, "monthly_charges_box_by_churn"),
+    (backtests, "evaluate_backtests"), (backtests, "confusion_matrix_backtests"),
+    (backtests, "backtest_model_winner"), (backtests, "latest_customer_scores"),
+    (backtests, "evaluate_by_contract"),
+    (monitor, "clean_metrics_history"), (monitor, "latest_model_metrics"),
+    (monitor, "metrics_to_points"), (monitor, "metric_change_vs_previous_run"),
+    (monitor, "dedupe_metric_points"), (monitor, "metric_rollup_120s"),
+    (monitor, "metric_daily_trend"), (monitor, "late_points_report"),
+    (monitor, "structure_run_log"), (monitor, "finished_run_lines"),
+    (monitor, "latest_run_status"), (monitor, "recent_log_events"), (monitor, "run_summaries"),
+    (monitor, "run_points_from_log"), (monitor, "run_stage_timings"),
+    (monitor, "failure_reasons"), (monitor, "log_level_daily_counts"),
+    (monitor, "daily_run_success_rate"),
+    (feed, "snapshot_summary"), (feed, "category_drift_between_snapshots"),
+    (feed, "late_records_report"), (feed, "customer_history_intervals"),
+    (feed, "accounts_as_of"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
+def test_matches_reference_sql(spark, data_root, folder, module, name):
+    base = f"{data_root}/{folder}"
+    job = getattr(module, name)
+    assert_same(job(spark, base), base, getattr(module, name.upper() + "_SQL"))
