@@ -162,9 +162,14 @@ SELECT * FROM (
 """
 
 
-def imputed_analysis(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict]:
-    """Analysis set with TotalCharges parsed and numeric nulls filled, and the medians."""
-    parsed = materialize(acc.with_total_charges(analysis(spark, base_dir)))
+def imputed_analysis(spark: SparkSession, base_dir: str,
+                     analysis_set: DataFrame | None = None) -> tuple[DataFrame, dict]:
+    """Analysis set with TotalCharges parsed and numeric nulls filled, and the medians.
+
+    ``analysis_set`` reuses an already validated set instead of rebuilding it.
+    """
+    base = analysis_set if analysis_set is not None else analysis(spark, base_dir)
+    parsed = materialize(acc.with_total_charges(base))
     medians = clean.fit_medians(parsed, NUMERIC)
     return clean.impute(parsed, medians), medians
 

@@ -77,9 +77,9 @@ def tenure_band(months) -> F.Column:
     return expr
 
 
-def prepare(spark: SparkSession, base_dir: str) -> Prepared:
+def prepare(spark: SparkSession, base_dir: str, analysis_set: DataFrame | None = None) -> Prepared:
     """Fit cleaning and encoding on the analysis set and encode it (30 columns)."""
-    imputed, medians = imputed_analysis(spark, base_dir)
+    imputed, medians = imputed_analysis(spark, base_dir, analysis_set)
     clean.require_complete(clean.null_report(imputed, CUSTOMER_COLUMNS))
     ranges = clean.fit_ranges(imputed, SCALED)
     vocab = encode.fit_levels(imputed, LABEL_ENCODED)
@@ -113,9 +113,10 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features_of(prepare(spark, base_dir).encoded)
 
 
-def split_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Prepared]:
+def split_features(spark: SparkSession, base_dir: str,
+                   analysis_set: DataFrame | None = None) -> tuple[DataFrame, Prepared]:
     """Staged feature rows with their split, and the fitted state."""
-    prep = prepare(spark, base_dir)
+    prep = prepare(spark, base_dir, analysis_set)
     features = stage(features_of(prep.encoded), "features")
     return stage(stratified_split(features, "customerID", "label", SEED), "split_features"), prep
 
