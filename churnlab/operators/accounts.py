@@ -1,9 +1,11 @@
 """Customer-record operators: landed lines, the current table, validation.
 
-Every "latest version per customer" is a hash aggregate with ``max_by`` over a
+Every "latest version per customer" is an aggregate with ``max_by`` over a
 total order, never a window partitioned by customer: partial aggregation folds
 each partition's rows of a key into one before the shuffle, so a house account
-holding a large share of all lines costs no more than any other key.
+holding a large share of all lines costs no more than any other key.  (The
+carried row holds strings, so Spark runs it as a sort-based aggregate, which
+spills instead of running out of memory.)
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def with_customer_key(df: DataFrame, column: str = "customerID", name: str = "_k
 def latest_by_key(df: DataFrame, key: list[str], order: list[str], keep: list[str]) -> DataFrame:
     """For each key, the ``keep`` columns of the row greatest in ``order``.
 
-    A hash aggregate (``max_by``) with map-side partial aggregation: skew-safe.
+    An aggregate (``max_by``) with map-side partial aggregation: skew-safe.
     """
     ordering = F.struct(*[F.col(c) for c in order])
     payload = F.struct(*[F.col(c) for c in keep])
@@ -62,8 +64,13 @@ def merge_current(current: DataFrame, new_lines: DataFrame) -> DataFrame:
         new_lines.select(*ACCOUNT_COLUMNS)))
 
 
+def _canon(c: str) -> str:
+    return f"_canon_{c}"
+
+
 def _failure_checks() -> list[tuple[str, Column]]:
-    checks = [(c, canonical(c, values).isNull()) for c, values in CATEGORY_VOCAB.items()]
+    """(check name, failed?) over a frame that carries the canonical columns."""
+    checks = [(c, F.col(_canon(c)).isNull()) for c in CATEGORY_VOCAB]
     senior = F.col("SeniorCitizen")
     checks.append(("SeniorCitizen", F.coalesce(~senior.isin(*SENIOR_VALUES), F.lit(True))))
     tenure = F.col("tenure")
@@ -75,7 +82,7 @@ def _failure_checks() -> list[tuple[str, Column]]:
 
 
 def failure_reasons() -> Column:
-    """Sorted, distinct names of the failed checks of a customer record."""
+    """Sorted, distinct names of the failed checks (needs the canonical columns)."""
     flags = [F.when(cond, F.lit(name)) for name, cond in _failure_checks()]
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*flags))))
 
@@ -83,13 +90,15 @@ def failure_reasons() -> Column:
 def validated_accounts(current: DataFrame) -> DataFrame:
     """Current records with ``reasons``, ``is_valid`` and categories in canonical spelling.
 
-    Invalid rows keep their raw text; valid rows get the vocabulary spelling.
+    Each category is matched against its vocabulary once; invalid rows keep
+    their raw text, valid rows get the vocabulary spelling.
     """
-    reasons = failure_reasons()
-    checked = current.withColumn("reasons", reasons).withColumn(
+    matched = current.select(*ACCOUNT_COLUMNS, *[
+        canonical(c, values).alias(_canon(c)) for c, values in CATEGORY_VOCAB.items()])
+    checked = matched.withColumn("reasons", failure_reasons()).withColumn(
         "is_valid", F.size("reasons") == 0)
     fixed = [
-        (F.when(F.col("is_valid"), canonical(c, CATEGORY_VOCAB[c])).otherwise(F.col(c))
+        (F.when(F.col("is_valid"), F.col(_canon(c))).otherwise(F.col(c))
          if c in CATEGORY_VOCAB else F.col(c)).alias(c)
         for c in ACCOUNT_COLUMNS
     ]
