@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnlab.operators.sequence import ordered_scan
 
 
-def test_quotas(class_sizes: dict, test_tenths: int = 3) -> dict:
+def split_quotas(class_sizes: dict, test_tenths: int = 3) -> dict:
     """Test rows per class: t = ceil(test_tenths/10 * n), shared by largest remainder.
 
     Integer arithmetic, so t is exact (no floating-point rounding of 0.3 n);
@@ -40,7 +40,7 @@ def stratified_split(df: DataFrame, id_col: str, label: str, seed: int = 42,
     '<seed>:split:<id>', then by id; the first (size - test quota) rows train.
     """
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count("*").alias("n")).collect()}
-    quotas = test_quotas(sizes, test_tenths)
+    quotas = split_quotas(sizes, test_tenths)
     hashed = df.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:split:"), F.col(id_col))))
     ranked = ordered_scan(hashed, [label], ["_h", id_col], row_number="_rank")
     train_quota = None
