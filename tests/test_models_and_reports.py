@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlab.functions.stats import chi2_sf
+from churnlab.functions.text import customer_key
 from churnlab.operators import models as mdl
 from churnlab.plans import backtests, explore, feed, models, monitor
 from churnlab.plans.analysis import analysis
@@ -128,10 +129,10 @@ def _rank_ok(values, v, q, slack):
 def test_approximate_jobs_within_their_error(spark, data_root):
     base = f"{data_root}/sf0.01"
     exact = (read_table(spark, base, "account_snapshots")
-             .withColumn("_k", F.upper(F.trim("customerID", F.lit(" \t\r "))))
+             .withColumn("_k", customer_key("customerID"))
              .groupBy(F.to_date("landed_at").alias("day"))
              .agg(F.count("*").alias("rows"),
-                  F.count_distinct(F.when(F.col("_k") != "", F.col("_k"))).alias("customers")))
+                  F.count_distinct("_k").alias("customers")))
     want = {r.day: r for r in exact.collect()}
     for r in feed.approx_distinct_customers(spark, base).collect():
         assert r.rows == want[r.day].rows
