@@ -16,16 +16,19 @@ from churnlab.operators.sequence import Running, ordered_scan
 METRICS = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
 
 
+def confusion_conditions(label: str = "label", predicted: str = "predicted") -> list:
+    """(name, condition) of the four confusion cells."""
+    y, p = F.col(label).cast("int"), F.col(predicted).cast("int")
+    return [("tp", (y == 1) & (p == 1)), ("fp", (y == 0) & (p == 1)),
+            ("tn", (y == 0) & (p == 0)), ("fn", (y == 1) & (p == 0))]
+
+
 def confusion_counts(df: DataFrame, group: list[str], label: str = "label",
                      predicted: str = "predicted") -> DataFrame:
     """n, tp, fp, tn, fn per group."""
-    y, p = F.col(label).cast("int"), F.col(predicted).cast("int")
     return df.groupBy(*group).agg(
         F.count("*").alias("n"),
-        F.count_if((y == 1) & (p == 1)).alias("tp"),
-        F.count_if((y == 0) & (p == 1)).alias("fp"),
-        F.count_if((y == 0) & (p == 0)).alias("tn"),
-        F.count_if((y == 1) & (p == 0)).alias("fn"))
+        *[F.count_if(cond).alias(name) for name, cond in confusion_conditions(label, predicted)])
 
 
 def confusion_matrix(df: DataFrame, group: list[str], label: str = "label",

@@ -35,14 +35,15 @@ def structure(raw: DataFrame) -> DataFrame:
         .alias("message"))
 
 
-def finished_lines(structured: DataFrame) -> DataFrame:
-    """source, line_no, ts, status, duration_sec of every line that ends a run."""
+def finished_lines(structured: DataFrame, keep_message: bool = False) -> DataFrame:
+    """source, line_no, ts, status, duration_sec (and message) of every line that ends a run."""
     status = L.finish_status(F.col("message"))
+    extra = ["message"] if keep_message else []
     return (structured.filter(F.col("ts").isNotNull())
             .withColumn("status", status).filter(F.col("status").isNotNull())
             .select("source", "line_no", "ts", "status",
                     F.when(F.col("status") == "success", L.success_duration(F.col("message")))
-                    .alias("duration_sec")))
+                    .alias("duration_sec"), *extra))
 
 
 def assign_runs(structured: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Exploration statistics: crosstabs, chi-square tests, correlations, distributions.
 
-Contingency grids come from ``pivot`` (so empty cells exist without joining to
-a grid), fixed bin sets are counted by one aggregate with one expression per
-bin, and anything computed per group runs on already-aggregated rows.
+Contingency grids are built from the aggregated cells in the same pass (empty
+cells exist without joining to a grid), fixed bin sets are counted by one
+aggregate with one expression per bin, and anything computed per group runs on
+already-aggregated rows.
 """
 
 from __future__ import annotations
@@ -15,9 +16,6 @@ from pyspark.sql.window import Window
 
 from churnlab.functions.stats import chi2_upper_tail
 
-# Longest contingency side accepted: a crosstab is a report, not a join.
-MAX_LEVELS = 1000
-
 
 def _inline(one_row: DataFrame, structs: list[Column]) -> DataFrame:
     return one_row.select(F.inline(F.array(*structs)))
@@ -28,20 +26,24 @@ def crosstab(df: DataFrame, row: str, col: str, *, by: list[str] | None = None,
     """Long-form contingency counts of ``row`` x ``col``, empty cells as 0.
 
     The grid is every row value present (per ``by`` group) times every column
-    value present.  Null values are left out.
+    value present.  One pass over the input: counts per cell, then per row a
+    map of its cells, and the column values present are gathered over the
+    (tiny) table of rows and exploded, each cell looked up or 0.  Nulls are
+    left out.
     """
     by = by or []
     data = df.filter(F.col(row).isNotNull() & F.col(col).isNotNull())
-    levels = [r[0] for r in data.select(F.col(col).cast("string")).distinct()
-              .limit(MAX_LEVELS + 1).collect()]
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{col} has more than {MAX_LEVELS} levels")
-    if not levels:
-        return (data.groupBy(*by, row, col).agg(F.count("*").alias(count_name)))
-    wide = (data.withColumn(col, F.col(col).cast("string"))
-            .groupBy(*by, row).pivot(col, sorted(levels)).count().fillna(0, subset=levels))
-    long = wide.unpivot([*by, row], sorted(levels), col, count_name)
-    return long.select(*by, row, col, F.col(count_name).cast("bigint").alias(count_name))
+    counts = data.groupBy(*by, row, col).agg(F.count("*").alias("_n"))
+    per_row = counts.groupBy(*by, row).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(col), F.col("_n")))).alias("_cells"),
+        F.collect_set(col).alias("_cols"))
+    # One row per row value: the window gathers the column values present.
+    group = Window.partitionBy(*by) if by else Window.partitionBy()
+    present = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_cols").over(group))))
+    grid = per_row.withColumn("_all", present).select(
+        *by, row, F.explode("_all").alias(col), "_cells")
+    cell = F.coalesce(F.try_element_at(F.col("_cells"), F.col(col)), F.lit(0)).cast("bigint")
+    return grid.select(*by, row, col, cell.alias(count_name))
 
 
 def shares_within(df: DataFrame, group: list[str], count: str = "n",

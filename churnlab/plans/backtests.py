@@ -128,10 +128,15 @@ def evaluate_by_contract(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     contracts = analysis(spark, base_dir).select(F.col("customerID").alias("_key"), "Contract")
     joined = (scores(spark, base_dir).withColumn("_key", customer_key("customerID"))
-              .join(contracts, "_key"))
+              .join(contracts, "_key")
+              .select("model", "Contract", "label", "predicted", "score"))
+    # Written once: the counts and the AUC scan both read it.
+    joined = materialize(joined, "scores_by_contract")
     group = ["model", "Contract"]
-    rates = ev.rate_metrics(ev.confusion_counts(joined, group)).join(
-        joined.groupBy(*group).agg(F.avg("label").alias("churn_rate")), group)
+    counts = joined.groupBy(*group).agg(
+        F.count("*").alias("n"), F.avg("label").alias("churn_rate"),
+        *[F.count_if(cond).alias(name) for name, cond in ev.confusion_conditions()])
+    rates = ev.rate_metrics(counts)
     auc = ev.roc_auc(joined, group)
     return rates.join(auc, group, "left").select(
         *group, "n", "churn_rate", "accuracy", "recall", "roc_auc")

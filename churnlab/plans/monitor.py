@@ -319,10 +319,9 @@ GROUP BY ALL
 def failure_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failed runs grouped by error text: count, first and last time."""
     structured = ops.structure(_log(spark, base_dir))
-    failed = ops.finished_lines(structured).filter(F.col("status") == "failed")
-    msgs = failed.join(structured.select("source", "line_no", "message"), ["source", "line_no"])
+    failed = ops.finished_lines(structured, keep_message=True).filter(F.col("status") == "failed")
     reason = F.trim(F.regexp_replace("message", "^" + L.RUN_FAILED + ":?", ""))
-    return msgs.groupBy(reason.alias("reason")).agg(
+    return failed.groupBy(reason.alias("reason")).agg(
         F.count("*").alias("failures"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
