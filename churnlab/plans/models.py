@@ -18,7 +18,7 @@ from churnlab.operators import clean, encode
 from churnlab.operators import evaluate as ev
 from churnlab.operators import models as mdl
 from churnlab.operators.split import stratified_split
-from churnlab.plans.analysis import imputed_analysis
+from churnlab.plans.analysis import CLEANED_CTE, imputed_analysis
 from churnlab.plans.backtests import append_metrics_history
 from churnlab.schemas import CUSTOMER_COLUMNS
 from churnlab.session import new_job_dir
@@ -100,6 +100,33 @@ def encode_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare(spark, base_dir).encoded
 
 
+_HEAD = [c for c in CUSTOMER_COLUMNS if c not in ONE_HOT]
+_BAND_SQL = "CASE " + " ".join(
+    f"WHEN i.tenure BETWEEN {lo} AND {hi} THEN '{label}'" for _, label, lo, hi in TENURE_BANDS
+) + " END"
+# Indicator columns when every level is present (each column's first level dropped).
+_DUMMIES = [("Contract", "One year"), ("Contract", "Two year"),
+            ("PaymentMethod", "Credit card (automatic)"), ("PaymentMethod", "Electronic check"),
+            ("PaymentMethod", "Mailed check"), ("InternetService", "Fiber optic"),
+            ("InternetService", "No")]
+
+ENCODED_CTE = CLEANED_CTE + f""",
+encoded AS (
+  SELECT {', '.join('c.' + h for h in _HEAD)}, {_BAND_SQL} AS tenure_group,
+         {', '.join(f'CAST(dense_rank() OVER (ORDER BY c.{x}) - 1 AS INTEGER) AS {x}_enc'
+                    for x in LABEL_ENCODED)},
+         {', '.join(f"c.{col} = '{lvl}' AS \"{col}_{lvl}\"" for col, lvl in _DUMMIES)}
+  FROM cleaned c JOIN imputed i USING (customerID))"""
+
+ENCODE_ACCOUNTS_SQL = f"WITH {ENCODED_CTE} SELECT * FROM encoded"
+
+FEATURES_CTE = ENCODED_CTE + f""",
+features AS (
+  SELECT customerID, [{', '.join(f'CAST("{f}" AS DOUBLE)' for f in FEATURES)}] AS features,
+         CAST(Churn_enc AS DOUBLE) AS label
+  FROM encoded)"""
+
+
 def features_of(encoded: DataFrame) -> DataFrame:
     """customerID, 14-double feature array (absent indicators are 0), label."""
     present = set(encoded.columns)
@@ -113,6 +140,9 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features_of(prepare(spark, base_dir).encoded)
 
 
+ASSEMBLE_FEATURES_SQL = f"WITH {FEATURES_CTE} SELECT * FROM features"
+
+
 def split_features(spark: SparkSession, base_dir: str,
                    analysis_set: DataFrame | None = None) -> tuple[DataFrame, Prepared]:
     """Staged feature rows with their split, and the fitted state."""
@@ -127,6 +157,21 @@ def split_train_test(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("customerID", "label", "split")
 
 
+SPLIT_TRAIN_TEST_SQL = f"""WITH {FEATURES_CTE},
+sizes AS (SELECT label, count(*) AS nc FROM features GROUP BY label),
+tot AS (SELECT sum(nc) AS n, (3 * sum(nc) + 9) // 10 AS t FROM sizes),
+q AS (SELECT label, nc, (nc * t) // n AS fl, (nc * t) % n AS rem FROM sizes, tot),
+rq AS (SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS r FROM q),
+quota AS (SELECT label, nc, fl + CASE WHEN r <= (SELECT t FROM tot) - (SELECT sum(fl) FROM q)
+                                      THEN 1 ELSE 0 END AS test_n FROM rq),
+ranked AS (SELECT customerID, label,
+                  row_number() OVER (PARTITION BY label ORDER BY md5('{SEED}:split:' || customerID),
+                                     customerID) AS rk FROM features)
+SELECT customerID, label, CASE WHEN rk <= nc - test_n THEN 'train' ELSE 'test' END AS split
+FROM ranked JOIN quota USING (label)
+"""
+
+
 def _train_logistic(spark, base_dir):
     rows, prep = split_features(spark, base_dir)
     model = mdl.fit_logistic(rows.filter(F.col("split") == "train"), LOGISTIC_C)

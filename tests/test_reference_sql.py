@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from churnlab.plans import accounts, analysis, backtests, explore, feed, monitor
+from churnlab.plans import accounts, analysis, backtests, explore, feed, models, monitor
 from tests.oracle import assert_same
 
 JOBS = [
@@ -39,6 +39,7 @@ JOBS = [
     (feed, "snapshot_summary"), (feed, "category_drift_between_snapshots"),
     (feed, "late_records_report"), (feed, "customer_history_intervals"),
     (feed, "accounts_as_of"),
+    (models, "encode_accounts"), (models, "assemble_features"), (models, "split_train_test"),
 ]
 
 
