@@ -44,18 +44,21 @@ def latest_by_key(df: DataFrame, key: list[str], order: list[str], keep: list[st
     return agg.select(*key, *[F.col("_row")[c].alias(c) for c in keep])
 
 
-def current_accounts(snapshots: DataFrame) -> DataFrame:
+def current_accounts(snapshots: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest version of each customer, with the normalized key as customerID.
 
     Merging is a max over a total order, so it is associative, commutative and
     idempotent: merging files in any order, one at a time or again gives the
-    same table.
+    same table.  ``columns`` limits the carried columns (customerID is always
+    kept), so a job that needs one column does not read or shuffle the others.
     """
+    wanted = ACCOUNT_COLUMNS if columns is None else [
+        c for c in ACCOUNT_COLUMNS if c in set(columns) | {"customerID"}]
     keyed = with_customer_key(snapshots)
-    others = [c for c in ACCOUNT_COLUMNS if c != "customerID"]
+    others = [c for c in wanted if c != "customerID"]
     latest = latest_by_key(keyed, ["_key"], VERSION_ORDER, others)
     return latest.select(*[(F.col("_key") if c == "customerID" else F.col(c)).alias(c)
-                           for c in ACCOUNT_COLUMNS])
+                           for c in wanted])
 
 
 def merge_current(current: DataFrame, new_lines: DataFrame) -> DataFrame:

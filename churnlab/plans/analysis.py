@@ -35,8 +35,8 @@ def analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return acc.analysis_set_from_snapshots(read_table(spark, base_dir, "account_snapshots"))
 
 
-def current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return acc.current_accounts(read_table(spark, base_dir, "account_snapshots"))
+def current(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return acc.current_accounts(read_table(spark, base_dir, "account_snapshots"), columns)
 
 
 # ---------------------------------------------------------------- profiles
@@ -87,7 +87,7 @@ FROM counts GROUP BY "column"
 
 def parse_total_charges(spark: SparkSession, base_dir: str) -> DataFrame:
     """TotalCharges text of each current customer and its parsed value."""
-    cur = current(spark, base_dir)
+    cur = current(spark, base_dir, ["TotalCharges"])
     return acc.with_total_charges(cur.select(
         "customerID", F.col("TotalCharges").alias("total_text"), "TotalCharges"),
         "total_charges").drop("TotalCharges")

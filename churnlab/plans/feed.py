@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.operators import history as H
-from churnlab.operators.accounts import current_accounts, distinct_lines
-from churnlab.plans._sql import CURRENT_CTE, canonical_expr, key_expr
+from churnlab.operators.accounts import current_accounts
+from churnlab.plans._sql import canonical_expr, key_expr
 from churnlab.session import new_job_dir
 from churnlab.sources.tables import read_table
 from churnlab.vocab import CATEGORY_VOCAB
@@ -58,7 +58,7 @@ def approx_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_monthly_charge_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quantiles of current customers' monthly charges (rank error 1e-4)."""
-    cur = current_accounts(_snapshots(spark, base_dir))
+    cur = current_accounts(_snapshots(spark, base_dir), ["MonthlyCharges"])
     x = F.col("MonthlyCharges")
     known = cur.filter(x.isNotNull() & ~F.isnan(x))
     one = known.agg(F.percentile_approx(x, APPROX_QUANTILES, 10000).alias("_q"))
@@ -136,5 +136,3 @@ SELECT {', '.join('_key AS customerID' if c == 'customerID' else c for c in AS_O
   FROM klines WHERE _key IS NOT NULL AND landed_at <= TIMESTAMPTZ '2025-04-01 00:00:00+00'
     AND extracted_at <= TIMESTAMPTZ '2025-04-01 00:00:00+00') WHERE _r = 1
 """
-
-del CURRENT_CTE, distinct_lines
