@@ -112,7 +112,7 @@ def customer_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each customer with its validity interval, written as a table."""
     path = f"{new_job_dir(spark, 'customer_history_intervals')}/history"
     H.version_intervals(_snapshots(spark, base_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*H.INTERVAL_COLUMNS)
 
 
 CUSTOMER_HISTORY_INTERVALS_SQL = f"""WITH {_LINES_CTE}

@@ -129,3 +129,18 @@ def test_csv_round_trip_keeps_blank_totals(spark):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_history_updates_equal_a_full_rebuild(spark, data_root):
+    from churnlab.operators import history as H
+    snaps = read_table(spark, f"{data_root}/odd", "account_snapshots")
+    ranked = snaps.withColumn("_part", F.ntile(3).over(Window.orderBy("landed_at", "snapshot_id")))
+    parts = [ranked.filter(F.col("_part") == i).drop("_part") for i in (1, 2, 3)]
+    folder = tempfile.mkdtemp(prefix="history-")
+    history = H.version_intervals(parts[0])
+    for i, part in enumerate(parts[1:]):
+        # Each merge is written, as a landing job would, before the next one reads it.
+        history.write.parquet(f"{folder}/v{i}")
+        history = H.update_intervals(spark.read.parquet(f"{folder}/v{i}"), part)
+    _same(history.select(*H.INTERVAL_COLUMNS),
+          H.version_intervals(snaps).select(*H.INTERVAL_COLUMNS))
