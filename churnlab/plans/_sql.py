@@ -1,4 +1,4 @@
-"""Shared SQL fragments of the reference SQL that states what some jobs return.
+"""Shared fragments of the SQL that states what some jobs return (their expected result).
 
 The statements run on DuckDB over the job's tables registered as views under
 their table names; tests compare each job with its statement.

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running that SQL.
+"""Every job whose result is stated in SQL returns the same rows as DuckDB running that SQL.
 
 Run on the smallest tables and on the copy with nulls, repeated rows and keys.
 """
@@ -45,7 +45,7 @@ JOBS = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_matches_reference_sql(spark, data_root, folder, module, name):
+def test_matches_expected_sql(spark, data_root, folder, module, name):
     base = f"{data_root}/{folder}"
     job = getattr(module, name)
     assert_same(job(spark, base), base, getattr(module, name.upper() + "_SQL"))
