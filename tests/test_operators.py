@@ -6,6 +6,8 @@ import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -252,3 +254,24 @@ def test_split_is_exact_and_independent_of_partitioning(spark):
     sizes = {(r.label, r.split): r["count"] for r in a.groupBy("label", "split").count().collect()}
     quotas = split_quotas({0.0: 1333, 1.0: 667})
     assert sizes[(0.0, "test")] == quotas[0.0] and sizes[(1.0, "test")] == quotas[1.0]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]),
+                          st.integers(0, 5), st.one_of(st.none(), st.integers(-3, 3))),
+                min_size=1, max_size=300),
+       st.integers(1, 9))
+def test_ordered_scan_property(spark, rows, partitions):
+    # Made-up rows: keys with a hot value and nulls, a position made unique by the index.
+    data = [(k, t * 1000 + i, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, t int, v int")
+    got = ordered_scan(df, ["k"], ["t"], lag={"pv": "v"}, lead={"nv": "v"},
+                       running=[Running("sv", "sum", "v"), Running("mv", "max", "v", False)],
+                       row_number="rn", partitions=partitions)
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("*", F.lag("v").over(w).alias("pv"), F.lead("v").over(w).alias("nv"),
+                     F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("sv"),
+                     F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("mv"),
+                     F.row_number().over(w).alias("rn")).select(*got.columns)
+    key = lambda r: tuple((x is None, x) for x in r)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
