@@ -97,3 +97,37 @@ def min_max_scale(df: DataFrame, ranges: dict[str, tuple[float, float]]) -> Data
             scaled = (x - F.lit(lo)) / F.lit(hi - lo)
         out = out.withColumn(c, scaled)
     return out
+
+
+def fit_cleaning(df: DataFrame, columns: list[str], numeric: list[str], scaled: list[str],
+                 categorical: list[str]) -> dict:
+    """Every piece of cleaning and encoding state in one aggregate pass.
+
+    Returns ``medians`` (numeric columns with gaps), ``missing`` (columns still
+    missing a value after numeric imputation), ``ranges`` (min, max of the
+    scaled columns after imputation) and ``levels`` (sorted distinct values of
+    the categorical columns, whose sets are bounded by their vocabularies).
+    """
+    aggs = []
+    for c in columns:
+        aggs.append(F.count_if(_missing(df, c)).alias(f"{c}__miss"))
+    for c in numeric:
+        aggs.append(F.median(F.when(~_missing(df, c), F.col(c).cast("double"))).alias(f"{c}__med"))
+    for c in scaled:
+        x = F.when(~_missing(df, c), F.col(c).cast("double"))
+        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+    for c in categorical:
+        aggs.append(F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(f"{c}__lv"))
+    row = df.agg(*aggs).first()
+    medians = {c: row[f"{c}__med"] for c in numeric if row[f"{c}__miss"] > 0}
+    missing = sorted(c for c in columns if row[f"{c}__miss"] > 0 and
+                     (c not in numeric or row[f"{c}__med"] is None))
+    ranges = {}
+    for c in scaled:
+        lo, hi = row[f"{c}__min"], row[f"{c}__max"]
+        fill = medians.get(c)
+        if fill is not None:
+            lo, hi = min(lo, fill), max(hi, fill)
+        ranges[c] = (lo, hi)
+    levels = {c: list(row[f"{c}__lv"]) for c in categorical}
+    return {"medians": medians, "missing": missing, "ranges": ranges, "levels": levels}

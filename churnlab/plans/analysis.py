@@ -174,6 +174,21 @@ def imputed_analysis(spark: SparkSession, base_dir: str,
     return clean.impute(parsed, medians), medians
 
 
+def fitted_analysis(spark: SparkSession, base_dir: str, analysis_set: DataFrame | None = None,
+                    categorical: list[str] | None = None) -> tuple[DataFrame, dict]:
+    """Analysis set with TotalCharges parsed and imputed, and all fitted state (one pass).
+
+    Fails with :class:`~churnlab.operators.clean.IncompleteDataError` when a
+    column would still hold a missing value after imputation.
+    """
+    base = analysis_set if analysis_set is not None else analysis(spark, base_dir)
+    parsed = materialize(acc.with_total_charges(base))
+    state = clean.fit_cleaning(parsed, CUSTOMER_COLUMNS, NUMERIC, SCALED, categorical or [])
+    if state["missing"]:
+        raise clean.IncompleteDataError(state["missing"])
+    return clean.impute(parsed, state["medians"]), state
+
+
 def scaling_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """min and max of tenure and both charges over the imputed analysis set."""
     imputed, _ = imputed_analysis(spark, base_dir)
@@ -208,10 +223,9 @@ def cleaned_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict,
     Fails with :class:`~churnlab.operators.clean.IncompleteDataError` when a
     null remains after imputation.
     """
-    imputed, medians = imputed_analysis(spark, base_dir)
-    clean.require_complete(clean.null_report(imputed, CUSTOMER_COLUMNS))
-    ranges = clean.fit_ranges(imputed, SCALED)
-    return clean.min_max_scale(imputed, ranges).select(*CUSTOMER_COLUMNS), medians, ranges
+    imputed, state = fitted_analysis(spark, base_dir)
+    cleaned = clean.min_max_scale(imputed, state["ranges"]).select(*CUSTOMER_COLUMNS)
+    return cleaned, state["medians"], state["ranges"]
 
 
 def preprocess_accounts(spark: SparkSession, base_dir: str) -> DataFrame:

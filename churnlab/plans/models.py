@@ -18,12 +18,12 @@ from churnlab.operators import clean, encode
 from churnlab.operators import evaluate as ev
 from churnlab.operators import models as mdl
 from churnlab.operators.split import stratified_split
-from churnlab.plans.analysis import CLEANED_CTE, imputed_analysis
+from churnlab.plans.analysis import CLEANED_CTE, fitted_analysis
 from churnlab.plans.backtests import append_metrics_history
 from churnlab.schemas import CUSTOMER_COLUMNS
 from churnlab.session import new_job_dir
 from churnlab.sources.stage import stage
-from churnlab.vocab import LABEL_ENCODED, ONE_HOT, SCALED, TENURE_BANDS
+from churnlab.vocab import LABEL_ENCODED, ONE_HOT, TENURE_BANDS
 
 # The 14 model inputs, in vector order.
 FEATURES = [
@@ -79,11 +79,10 @@ def tenure_band(months) -> F.Column:
 
 def prepare(spark: SparkSession, base_dir: str, analysis_set: DataFrame | None = None) -> Prepared:
     """Fit cleaning and encoding on the analysis set and encode it (30 columns)."""
-    imputed, medians = imputed_analysis(spark, base_dir, analysis_set)
-    clean.require_complete(clean.null_report(imputed, CUSTOMER_COLUMNS))
-    ranges = clean.fit_ranges(imputed, SCALED)
-    vocab = encode.fit_levels(imputed, LABEL_ENCODED)
-    levels = encode.fit_levels(imputed, ONE_HOT)
+    imputed, state = fitted_analysis(spark, base_dir, analysis_set, LABEL_ENCODED + ONE_HOT)
+    medians, ranges = state["medians"], state["ranges"]
+    vocab = {c: state["levels"][c] for c in LABEL_ENCODED}
+    levels = {c: state["levels"][c] for c in ONE_HOT}
     banded = imputed.withColumn("tenure_group", tenure_band(F.col("tenure")))
     scaled = clean.min_max_scale(banded, ranges)
     coded = encode.apply_label_codes(scaled, vocab)
