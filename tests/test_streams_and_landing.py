@@ -10,6 +10,7 @@ import glob
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -144,3 +145,33 @@ def test_history_updates_equal_a_full_rebuild(spark, data_root):
         history = H.update_intervals(spark.read.parquet(f"{folder}/v{i}"), part)
     _same(history.select(*H.INTERVAL_COLUMNS),
           H.version_intervals(snaps).select(*H.INTERVAL_COLUMNS))
+
+
+def test_late_point_updates_its_window(spark):
+    import datetime as dt
+    from churnlab.schemas import METRIC_POINTS_SCHEMA
+    t0 = dt.datetime(2025, 3, 1, 12, 0, 30)
+
+    def point(pid, ts, received, value):
+        return (pid, ts, received, "host-a", "RetentionJobs", "accuracy", "RandomForest", None,
+                value)
+
+    # Made-up points: the second file brings a newer point and a copy of the first one,
+    # the third a point for the first window that arrives a day late.
+    files = [
+        [point(1, t0, t0 + dt.timedelta(seconds=1), 0.70)],
+        [point(2, t0 + dt.timedelta(hours=6), t0 + dt.timedelta(hours=6, seconds=1), 0.80),
+         point(3, t0, t0 + dt.timedelta(hours=6, seconds=2), 0.70)],
+        [point(4, t0 + dt.timedelta(seconds=20), t0 + dt.timedelta(days=1), 0.90)],
+    ]
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="late-")
+    for i, rows in enumerate(files):
+        staging = tempfile.mkdtemp(prefix="late-file-")
+        spark.createDataFrame(rows, METRIC_POINTS_SCHEMA).coalesce(1).write.mode(
+            "overwrite").parquet(staging + "/f")
+        shutil.copy(glob.glob(staging + "/f/part-*.parquet")[0], f"{landing}/file-{i}.parquet")
+        metric_rollup.run_rollup(spark, landing, f"{work}/out", f"{work}/ckpt")
+    got = {(r.window_start, r.points): r.value
+           for r in metric_rollup.read_rollup(spark, f"{work}/out").collect()}
+    assert got == {(dt.datetime(2025, 3, 1, 12, 0), 2): pytest.approx(0.8),
+                   (dt.datetime(2025, 3, 1, 18, 0), 1): 0.8}
