@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from churnlab.functions.time import parse_utc
+
 # A stamped line: time, ' | ', level, ' | ', message (which may itself hold ' | ').
 STAMPED = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) \| ([^|]*?) \| (.*)"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
@@ -29,7 +31,7 @@ def without_trailing_cr(line: Column) -> Column:
 def stamp_time(body: Column) -> Column:
     """Timestamp of a stamped line, or null (cut-off or invalid times included)."""
     text = F.regexp_extract(body, STAMPED, 1)
-    return F.when(text != "", F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
+    return F.when(text != "", parse_utc(text, TIME_FORMAT))
 
 
 def finish_status(message: Column) -> Column:

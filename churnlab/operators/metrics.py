@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from churnlab.functions.time import utc_date
 from churnlab.operators.accounts import latest_by_key
 from churnlab.schemas import METRIC_NAMES, METRIC_POINTS_SCHEMA
 
@@ -34,7 +36,6 @@ def latest_per_model(raw: DataFrame) -> DataFrame:
     keep = ["run_id", "ts", *METRIC_NAMES]
     latest = latest_by_key(typed, ["model"], ["ts", "run_id"], keep)
     counts = raw.groupBy("model").agg(F.count("*").alias("_n"))
-    from pyspark.sql.window import Window
     # One row per model name: a small table, so an unpartitioned window is cheap.
     total = counts.select("model", F.sum("_n").over(Window.partitionBy()).alias("total_rows"))
     return latest.join(total, "model").select("model", *keep, "total_rows")
@@ -79,7 +80,7 @@ def rollup(points: DataFrame, seconds: int = 120) -> DataFrame:
 def daily_trend(points: DataFrame) -> DataFrame:
     """Per UTC day, model and metric: avg, min, max and count of model-metric points."""
     return (points.filter(F.col("model").isNotNull())
-            .groupBy(F.to_date("ts").alias("day"), "model", "metric")
+            .groupBy(utc_date("ts").alias("day"), "model", "metric")
             .agg(F.avg("value").alias("avg"), F.min("value").alias("min"),
                  F.max("value").alias("max"), F.count("*").alias("points")))
 

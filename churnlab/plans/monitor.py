@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from churnlab.functions.time import utc_date
 from pyspark.sql.window import Window
 
 from churnlab.functions import logs as L
@@ -335,7 +337,7 @@ FROM finished WHERE status = 'failed' GROUP BY 1
 def log_level_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stamped log lines per UTC day and level."""
     stamped = ops.structure(_log(spark, base_dir)).filter(F.col("ts").isNotNull())
-    return stamped.groupBy(F.to_date("ts").alias("day"), "level").agg(F.count("*").alias("lines"))
+    return stamped.groupBy(utc_date("ts").alias("day"), "level").agg(F.count("*").alias("lines"))
 
 
 LOG_LEVEL_DAILY_COUNTS_SQL = f"""WITH {STRUCTURED_CTE}
@@ -348,7 +350,7 @@ def daily_run_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Finished runs, successes and success rate per UTC day."""
     fin = _finished(spark, base_dir)
     ok = F.count_if(F.col("status") == "success")
-    return fin.groupBy(F.to_date("ts").alias("day")).agg(
+    return fin.groupBy(utc_date("ts").alias("day")).agg(
         F.count("*").alias("runs"), ok.alias("successes"),
         (ok / F.count("*")).alias("success_rate"))
 

@@ -49,3 +49,15 @@ def test_matches_expected_sql(spark, data_root, folder, module, name):
     base = f"{data_root}/{folder}"
     job = getattr(module, name)
     assert_same(job(spark, base), base, getattr(module, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("name", ["log_level_daily_counts", "daily_run_success_rate",
+                                  "metric_daily_trend", "structure_run_log"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    base = f"{data_root}/sf0.001"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(getattr(monitor, name)(spark, base), base,
+                    getattr(monitor, name.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
