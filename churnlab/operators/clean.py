@@ -103,10 +103,11 @@ def fit_cleaning(df: DataFrame, columns: list[str], numeric: list[str], scaled:
                  categorical: list[str]) -> dict:
     """Every piece of cleaning and encoding state in one aggregate pass.
 
-    Returns ``medians`` (numeric columns with gaps), ``missing`` (columns still
-    missing a value after numeric imputation), ``ranges`` (min, max of the
-    scaled columns after imputation) and ``levels`` (sorted distinct values of
-    the categorical columns, whose sets are bounded by their vocabularies).
+    Returns ``gaps`` (missing values per column), ``medians`` (numeric columns
+    with gaps), ``missing`` (columns still missing a value after numeric
+    imputation), ``ranges`` (min, max of the scaled columns after imputation)
+    and ``levels`` (sorted distinct values of the categorical columns, whose
+    sets are bounded by their vocabularies).
     """
     aggs = []
     for c in columns:
@@ -130,4 +131,6 @@ def fit_cleaning(df: DataFrame, columns: list[str], numeric: list[str], scaled:
             lo, hi = min(lo, fill), max(hi, fill)
         ranges[c] = (lo, hi)
     levels = {c: list(row[f"{c}__lv"]) for c in categorical}
-    return {"medians": medians, "missing": missing, "ranges": ranges, "levels": levels}
+    gaps = {c: row[f"{c}__miss"] for c in columns}
+    return {"medians": medians, "missing": missing, "ranges": ranges, "levels": levels,
+            "gaps": gaps}

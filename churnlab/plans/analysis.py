@@ -242,13 +242,15 @@ def preprocess_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     profile.categorical_profile(base, TEXT_COLUMNS).write.mode("overwrite").parquet(
         f"{job}/categorical_profile")
     parsed = acc.with_total_charges(base)
-    profile.missing_value_report(parsed, CUSTOMER_COLUMNS).write.mode("overwrite").parquet(
+    # One pass fits the medians and ranges and counts the gaps after the cast.
+    state = clean.fit_cleaning(parsed, CUSTOMER_COLUMNS, NUMERIC, SCALED, [])
+    gaps = [(c, n) for c, n in state["gaps"].items() if n > 0]
+    spark.createDataFrame(gaps, "column string, missing bigint").write.mode("overwrite").parquet(
         f"{job}/missing_values")
-    medians = clean.fit_medians(parsed, NUMERIC)
-    imputed = clean.impute(parsed, medians)
-    clean.require_complete(clean.null_report(imputed, CUSTOMER_COLUMNS))
-    ranges = clean.fit_ranges(imputed, SCALED)
-    cleaned = clean.min_max_scale(imputed, ranges).select(*CUSTOMER_COLUMNS)
+    if state["missing"]:
+        raise clean.IncompleteDataError(state["missing"])
+    imputed = clean.impute(parsed, state["medians"])
+    cleaned = clean.min_max_scale(imputed, state["ranges"]).select(*CUSTOMER_COLUMNS)
     cleaned.write.mode("overwrite").parquet(f"{job}/cleaned")
     return spark.read.parquet(f"{job}/cleaned")
 
