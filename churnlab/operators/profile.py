@@ -89,3 +89,22 @@ def missing_value_report(df: DataFrame, columns: list[str], name: str = "missing
     one = df.agg(*aggs)
     structs = [F.struct(F.lit(c).alias("column"), F.col(c).alias(name)) for c in columns]
     return _long(one, structs).filter(F.col(name) > 0)
+
+
+def select_by_type(df: DataFrame, kinds: tuple[str, ...] = ("numeric", "boolean")) -> DataFrame:
+    """Keep the columns whose type is numeric and/or boolean, in table order."""
+    def wanted(dtype) -> bool:
+        return (("numeric" in kinds and isinstance(dtype, T.NumericType)) or
+                ("boolean" in kinds and isinstance(dtype, T.BooleanType)))
+    return df.select(*[F.col(f"`{f.name}`") for f in df.schema.fields if wanted(f.dataType)])
+
+
+def keep_present(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Select the listed columns that exist, in the order given."""
+    present = set(df.columns)
+    return df.select(*[F.col(f"`{c}`") for c in columns if c in present])
+
+
+def drop_present(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop the listed columns; names that do not exist are ignored."""
+    return df.drop(*columns)

@@ -275,3 +275,12 @@ def test_ordered_scan_property(spark, rows, partitions):
                      F.row_number().over(w).alias("rn")).select(*got.columns)
     key = lambda r: tuple((x is None, x) for x in r)
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_select_keep_and_drop(spark):
+    from churnlab.operators.profile import drop_present, keep_present, select_by_type
+    df = spark.createDataFrame([(1, 2.0, True, "x")], "a int, b double, `c d` boolean, e string")
+    assert select_by_type(df).columns == ["a", "b", "c d"]
+    assert select_by_type(df, ("numeric",)).columns == ["a", "b"]
+    assert keep_present(df, ["e", "zz", "a"]).columns == ["e", "a"]
+    assert drop_present(df, ["e", "zz"]).columns == ["a", "b", "c d"]
