@@ -143,10 +143,14 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
 def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian KDE with Scott's bandwidth on an even grid from min to max.
 
-    Values are first reduced to (value, count); the density at every grid
-    point is then one weighted sum in a single aggregate, so the work is
-    distinct values x grid points with no row explosion and no join.
+    Values are first reduced to (value, count).  Each distinct value then
+    contributes a vector of its kernel weights at every grid point, and the
+    vectors are summed by MLlib's ``Summarizer`` (a partial aggregate), so the
+    work is distinct values x grid points with no row explosion and no join.
     """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
     x = F.col(column).cast("double")
     n, s, lo, hi = df.agg(F.count(x), F.stddev_samp(x), F.min(x), F.max(x)).first()
     empty = "point int, x double, density double, bandwidth double"
@@ -158,14 +162,15 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     grid[-1] = hi
     weights = df.select(x.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(
         F.count("*").alias("w"))
+    kernel = F.transform(F.array(*[F.lit(g) for g in grid]), lambda g: F.col("w") * F.exp(
+        -F.pow((g - F.col("v")) / F.lit(h), 2) / 2.0))
+    summed = weights.select(array_to_vector(kernel).alias("_k")).agg(
+        Summarizer.sum(F.col("_k")).alias("_s"))
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
-    sums = weights.agg(*[
-        F.sum(F.col("w") * F.exp(-F.pow((F.lit(g) - F.col("v")) / F.lit(h), 2) / 2.0))
-        .alias(f"d{j}") for j, g in enumerate(grid)])
-    structs = [F.struct(F.lit(j + 1).alias("point"), F.lit(g).alias("x"),
-                        (F.col(f"d{j}") * F.lit(norm)).alias("density"),
-                        F.lit(h).alias("bandwidth")) for j, g in enumerate(grid)]
-    return _inline(sums, structs)
+    xs = F.array(*[F.lit(g) for g in grid])
+    return summed.select(F.posexplode(vector_to_array("_s")).alias("_i", "_d")).select(
+        (F.col("_i") + 1).cast("int").alias("point"), xs[F.col("_i")].alias("x"),
+        (F.col("_d") * F.lit(norm)).alias("density"), F.lit(h).alias("bandwidth"))
 
 
 def box_stats(df: DataFrame, group: str, column: str) -> DataFrame:
