@@ -217,11 +217,17 @@ def trained_test_scores(spark: SparkSession, base_dir: str) -> DataFrame:
             .unionByName(mdl.score(rf, test).withColumn("model", F.lit("RandomForest"))))
 
 
-def evaluate_trained_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per model: test rows and five metrics; both rows are appended to the history."""
+def evaluate_models(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Staged test-split scores of both models and their report (n and five metrics)."""
     scored = stage(trained_test_scores(spark, base_dir), "test_scores")
     report = stage(ev.classification_report(scored, ["model"], score="probability", digits=4),
                    "model_report")
+    return scored, report
+
+
+def evaluate_trained_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per model: test rows and five metrics; both rows are appended to the history."""
+    _, report = evaluate_models(spark, base_dir)
     history = f"{new_job_dir(spark, 'metrics_history')}/history"
     run_id = F.unix_millis(F.current_timestamp())
     append_metrics_history(spark, report.withColumn("backtest_id", run_id), history)

@@ -91,14 +91,31 @@ def test_importances_are_a_ranking(spark, small):
     assert all(v >= 0 for v in values) and values == sorted(values, reverse=True)
     assert sum(values) <= 1.0 + 1e-9
     assert len({r.feature for r in top}) == 10 and {r.feature for r in top} <= set(models.FEATURES)
+    assert "tenure" in [r.feature for r in top[:5]]
 
 
 def test_evaluated_models_follow_the_definitions(spark, small):
-    report = {r.model: r for r in models.evaluate_trained_models(spark, small).collect()}
-    assert set(report) == {"LogisticRegression", "RandomForest"}
-    for r in report.values():
-        for m in ("accuracy", "precision", "recall", "f1_score", "roc_auc"):
-            assert 0.0 <= getattr(r, m) <= 1.0
+    scored, report = models.evaluate_models(spark, small)
+    got = {r.model: r for r in report.collect()}
+    assert set(got) == {"LogisticRegression", "RandomForest"}
+    rows = scored.collect()
+    for model, r in got.items():
+        mine = [x for x in rows if x.model == model]
+        tp = sum(1 for x in mine if x.label == 1 and x.predicted == 1)
+        fp = sum(1 for x in mine if x.label == 0 and x.predicted == 1)
+        tn = sum(1 for x in mine if x.label == 0 and x.predicted == 0)
+        fn = sum(1 for x in mine if x.label == 1 and x.predicted == 0)
+        pos = [x.probability for x in mine if x.label == 1]
+        neg = [x.probability for x in mine if x.label == 0]
+        auc = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg) / (
+            len(pos) * len(neg))
+        assert r.n == len(mine)
+        assert r.accuracy == pytest.approx(round((tp + tn) / len(mine), 4), abs=1e-12)
+        assert r.precision == pytest.approx(round(tp / (tp + fp) if tp + fp else 0.0, 4), abs=1e-12)
+        assert r.recall == pytest.approx(round(tp / (tp + fn) if tp + fn else 0.0, 4), abs=1e-12)
+        assert r.f1_score == pytest.approx(
+            round(2 * tp / (2 * tp + fp + fn) if tp else 0.0, 4), abs=1e-12)
+        assert r.roc_auc == pytest.approx(round(auc, 4), abs=1e-4)
 
 
 def test_chi_square_all_categoricals_by_hand(spark, small):
