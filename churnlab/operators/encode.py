@@ -12,10 +12,6 @@ from pyspark.sql.window import Window
 
 from churnlab.operators.profile import unpivot_text
 
-# Most levels a vocabulary may hold: encodings are fitted state, kept small.
-MAX_LEVELS = 1000
-
-
 def levels_frame(df: DataFrame, columns: list[str]) -> DataFrame:
     """column, value, position: distinct non-null values of each column in code-point order."""
     distinct = (unpivot_text(df, columns).filter(F.col("value").isNotNull())
@@ -38,18 +34,6 @@ def one_hot_levels(df: DataFrame, columns: list[str]) -> DataFrame:
                      F.when(F.col("position") > 0, name).alias("indicator"))
 
 
-def fit_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Sorted levels per column, collected as small fitted state."""
-    rows = levels_frame(df, columns).limit(MAX_LEVELS * max(1, len(columns)) + 1).collect()
-    out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in sorted(rows, key=lambda r: (r["column"], r["position"])):
-        out[r["column"]].append(r["value"])
-    for c, values in out.items():
-        if len(values) > MAX_LEVELS:
-            raise ValueError(f"{c} has more than {MAX_LEVELS} levels")
-    return out
-
-
 def apply_label_codes(df: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
     """Add ``<column>_enc`` integer codes (null for values outside the vocabulary)."""
     out = df
