@@ -7,6 +7,7 @@ order) in a fresh folder, so the stream sees many micro-batches.
 from __future__ import annotations
 
 import glob
+import os
 import shutil
 import tempfile
 
@@ -175,3 +176,28 @@ def test_late_point_updates_its_window(spark):
            for r in metric_rollup.read_rollup(spark, f"{work}/out").collect()}
     assert got == {(dt.datetime(2025, 3, 1, 12, 0), 2): pytest.approx(0.8),
                    (dt.datetime(2025, 3, 1, 18, 0), 1): 0.8}
+
+
+def test_text_logs_keep_file_and_line_position(spark):
+    from churnlab.operators import logs as log_ops
+    from churnlab.sources.logs import read_text_log
+    # Made-up run log of two hosts, with a carriage return and a traceback line.
+    root = tempfile.mkdtemp(prefix="logs-")
+    os.makedirs(f"{root}/host-a")
+    os.makedirs(f"{root}/host-b")
+    with open(f"{root}/host-a/runs.log", "w", newline="") as f:
+        f.write("2024-01-01 00:00:00,000 | INFO | PIPELINE RUN STARTED\n"
+                "2024-01-01 00:00:07,179 | INFO | PIPELINE RUN COMPLETED SUCCESSFULLY in 7.18s\r\n"
+                "2024-01-01 00:02:00,000 | INFO | PIPELINE RUN STARTED\n"
+                "2024-01-01 00:02:00,250 | ERROR | PIPELINE RUN FAILED: missing input\n"
+                "Traceback (most recent call last):\n")
+    with open(f"{root}/host-b/runs.log", "w") as f:
+        f.write("one\ntwo\n")
+    lines = read_text_log(spark, f"{root}/*/runs.log", root=f"file:{root}")
+    got = sorted((r.source, r.line_no, r.line) for r in lines.collect())
+    assert [g[:2] for g in got] == [("host-a/runs.log", i) for i in range(1, 6)] + [
+        ("host-b/runs.log", 1), ("host-b/runs.log", 2)]
+    assert got[1][2].endswith("7.18s\r")
+    runs = {r.start_line_no: r for r in log_ops.run_summaries(log_ops.structure(lines)).collect()}
+    assert runs[1].status == "success" and runs[1].duration_sec == 7.18
+    assert runs[3].status == "failed" and runs[3].duration_sec is None
