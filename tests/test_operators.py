@@ -284,3 +284,18 @@ def test_select_keep_and_drop(spark):
     assert select_by_type(df, ("numeric",)).columns == ["a", "b"]
     assert keep_present(df, ["e", "zz", "a"]).columns == ["e", "a"]
     assert drop_present(df, ["e", "zz"]).columns == ["a", "b", "c d"]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789+-., \t\r\u00a0eNaE", max_size=8), min_size=1,
+                max_size=60))
+def test_parse_plain_number_property(spark, texts):
+    import re as _re
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_plain_number("t")).collect()]
+    for text, value in zip(texts, got):
+        core = text.strip(" \t\r\u00a0")
+        if _re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", core):
+            assert value == float(core)
+        else:
+            assert value is None
