@@ -204,7 +204,8 @@ def _telling_words(words: Words, labels: np.ndarray) -> list[np.ndarray]:
         # A weak piece must explain texts that no stronger one has explained.
         if support[best] >= 3 * enough[best] or (~explained[having]).sum() >= enough[best]:
             explained[having] = True
-            groups.append(own[clean_words[own] <= 0.002 * n_clean] if len(own) > 1 else own)
+            often = first[own + 1] - first[own]
+            groups.append(own[often >= 0.05 * often.max()])  # others have the piece by chance
 
 
 def fit(texts: list[str], labels: np.ndarray, rounds: int = 3) -> ToxicityModel:
@@ -224,7 +225,7 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 3) -> ToxicityModel:
         return nothing
     names = words.distinct.to_pylist()
     rng = np.random.default_rng(5)
-    groups = [rng.permutation(g)[:200] for g in groups if len(g)]
+    groups = [rng.permutation(g)[:200] for g in groups]
     positive = np.concatenate(groups)
     share = np.concatenate([np.full(len(g), 1 / (len(g) * len(groups))) for g in groups])
     text = np.repeat(np.arange(len(labels)), np.diff(words.offsets))
