@@ -24,6 +24,8 @@ RUN = 5
 SIMILARITY = 0.8
 # Values per sketch.  Texts at the threshold agree in each with probability 0.8 * 0.8, so 12 miss 5 in a million.
 VALUES = 12
+# Rounds of comparison, each with other centres.
+ROUNDS = 4
 # Bits of the filter that tells which texts are candidates; its size does not depend on the data.
 FILTER_BITS = 1 << 24
 
@@ -146,13 +148,21 @@ def _node(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def _keys(turn: int) -> Column:
+    """What texts share to be compared: one sketch value in the first round, then two, then three."""
+    def key(i: int) -> Column:
+        places = [i, *[(i + step) % VALUES for step in (turn, turn + 3)[:turn]]]
+        return F.xxhash64(F.lit(i), F.lit(turn), *[F.col("sketch")[p] for p in places])
+    return F.array(*map(key, range(VALUES)))
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``node`` (hash of the text) and ``class_id`` for every document.
 
     The class id is the least document id among all exact and near copies.
-    Among the texts with one sketch value, a centre is compared with all that are
-    not yet linked with it, and then left out.  The next centre comes from the
-    smallest group of linked texts, until all are linked or no more links are found.
+    Texts with an equal sketch value are compared with one of them, the centre.
+    Further rounds compare those with several equal values, which are more alike,
+    so that texts also find each other in a family of more distant versions.
     """
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -162,31 +172,23 @@ def classes(docs: DataFrame) -> DataFrame:
 
     source = docs.select(F.col("doc_id").cast("long"), _node(F.col("text")).alias("node"), F.col("text").cast("string"))
     rows = stage(source.mapInArrow(sketched, "doc_id long, node long, sketch array<long>"), "sketches")
-    values = rows.groupBy("node").agg(F.min("sketch").alias("sketch")).select("node", F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    members = stage(values.join(shared, "value").withColumn("component", F.col("node")), "members")
-    named, texts, tried = members.select("node", "component").distinct(), None, None
-    while True:
-        sizes = members.groupBy("value", "component").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-        centres = (sizes.groupBy("value").agg(F.min(F.struct("n", "node", "component")).alias("c"), F.count("*").alias("k"))
-                   .where("k > 1").select("value", F.col("c.node").alias("a"), F.col("c.component").alias("of_a")))
-        open_ = stage(members.join(centres, "value"), "open")
-        pairs = (open_.where("component != of_a")
-                 .select("a", F.col("node").alias("b"), "of_a", F.col("component").alias("of_b")).distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stage(pairs, "pairs")
+    sketches = rows.where(F.size("sketch") > 0).groupBy("node").agg(F.min("sketch").alias("sketch"))
+    named = stage(sketches.withColumn("component", F.col("node")), "named")
+    texts = None
+    for turn in range(ROUNDS):
+        members = named.select("node", "component", F.explode(_keys(turn)).alias("key"))
+        centres = (members.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("c"),
+                                              F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low != high").select("key", F.col("c.node").alias("a"), F.col("c.component").alias("of_a")))
+        pairs = stage(members.join(centres, "key").where("component != of_a")
+                      .select("a", F.col("node").alias("b"), "of_a", F.col("component").alias("of_b")).distinct(), "pairs")
         if pairs.isEmpty():
             break
-        texts = _candidate_texts(docs, open_.select("node")) if texts is None else texts
-        links = stage(_alike(pairs, texts), "links")
-        if links.isEmpty():
-            break
-        tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
-        merged = stage(components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))), "merged")
-        named = stage(_renamed(named, merged), "named")
-        members = stage(_renamed(open_.where("node != a").select("value", "node", "component"), merged), "members")
-    named = rows.select("doc_id", "node").join(named, "node", "left").withColumn(
+        if texts is None:  # later rounds compare texts that share a value in the first
+            texts = _candidate_texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")))
+        links = _alike(pairs, texts).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
+        named = stage(_renamed(named, components(links)), "named")
+    named = rows.select("doc_id", "node").join(named.select("node", "component"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return named.join(least, "component").select("doc_id", "node", "class_id")
