@@ -35,6 +35,11 @@ def structure(raw: DataFrame) -> DataFrame:
         .alias("message"))
 
 
+def may_finish(raw: DataFrame) -> DataFrame:
+    """Raw lines that can end a run; copies of a line are alike, so this can go before dropping them."""
+    return raw.filter(F.col("line").contains(L.RUN_COMPLETED) | F.col("line").contains(L.RUN_FAILED))
+
+
 def finished_lines(structured: DataFrame, keep_message: bool = False) -> DataFrame:
     """source, line_no, ts, status, duration_sec (and message) of every line that ends a run."""
     status = L.finish_status(F.col("message"))
@@ -102,12 +107,12 @@ def run_points(summaries: DataFrame) -> DataFrame:
 
 
 def stage_timings(structured: DataFrame) -> DataFrame:
-    """Per run and stage: stamped lines and first/last offset from the run's start."""
+    """Per run and stage: stamped lines, and how long after the run's start the first and last came."""
     lines = assign_runs(structured).filter(F.col("ts").isNotNull())
     staged = lines.withColumn("stage", L.stage_name(F.col("message"))).filter(
         F.col("stage").isNotNull())
     offset = _seconds_between(F.col("ts"), F.col("started_at"))
     return staged.groupBy("source", "start_line_no", "stage").agg(
         F.count("*").alias("lines"),
-        F.min(offset).alias("first_offset_sec"),
-        F.max(offset).alias("last_offset_sec"))
+        F.min_by(offset, "line_no").alias("first_offset_sec"),
+        F.max_by(offset, "line_no").alias("last_offset_sec"))

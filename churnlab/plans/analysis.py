@@ -17,7 +17,7 @@ from churnlab.plans._sql import ANALYSIS_CTE, CURRENT_CTE, parse_number_expr
 from churnlab.schemas import CUSTOMER_COLUMNS
 from churnlab.session import new_job_dir
 from churnlab.sources.stage import stage
-from churnlab.sources.tables import read_table
+from churnlab.sources.tables import read_table, table_path
 from churnlab.vocab import CATEGORY_VOCAB, LABEL_ENCODED, ONE_HOT, SCALED
 
 NUMERIC_RAW = ["SeniorCitizen", "tenure", "MonthlyCharges"]
@@ -42,8 +42,8 @@ def current(spark: SparkSession, base_dir: str, columns: list[str] | None = None
 # ---------------------------------------------------------------- profiles
 
 def schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Columns of the raw customer table with position and Spark SQL type."""
-    return profile.schema_report(spark, read_table(spark, base_dir, "account_snapshots"))
+    """Columns of the raw customer table as stored in its files, with position and Spark SQL type."""
+    return profile.schema_report(spark, spark.read.parquet(table_path(base_dir, "account_snapshots")))
 
 
 SCHEMA_REPORT_SQL = """

@@ -202,7 +202,7 @@ finished AS (
 
 
 def _finished(spark, base_dir):
-    return ops.finished_lines(ops.structure(_log(spark, base_dir)))
+    return ops.finished_lines(ops.structure(ops.may_finish(_log(spark, base_dir))))
 
 
 def finished_run_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,8 +311,8 @@ RUN_STAGE_TIMINGS_SQL = f"""WITH {RUNS_CTE},
 st AS (SELECT *, nullif(regexp_extract(message, '{L.STAGE_PREFIX}', 1), '') AS stage
        FROM in_run WHERE ts IS NOT NULL)
 SELECT source, start_line_no, stage, count(*) AS lines,
-       min((epoch_us(ts) - epoch_us(started_at)) / 1e6) AS first_offset_sec,
-       max((epoch_us(ts) - epoch_us(started_at)) / 1e6) AS last_offset_sec
+       arg_min((epoch_us(ts) - epoch_us(started_at)) / 1e6, line_no) AS first_offset_sec,
+       arg_max((epoch_us(ts) - epoch_us(started_at)) / 1e6, line_no) AS last_offset_sec
 FROM st WHERE stage IN ({', '.join(f"'{s}'" for s in L.STAGES)})
 GROUP BY ALL
 """
@@ -320,7 +320,7 @@ GROUP BY ALL
 
 def failure_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failed runs grouped by error text: count, first and last time."""
-    structured = ops.structure(_log(spark, base_dir))
+    structured = ops.structure(ops.may_finish(_log(spark, base_dir)))
     failed = ops.finished_lines(structured, keep_message=True).filter(F.col("status") == "failed")
     reason = F.trim(F.regexp_replace("message", "^" + L.RUN_FAILED + ":?", ""))
     return failed.groupBy(reason.alias("reason")).agg(
