@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.contexts import byte_grams
-from churnlab.llm.words import (Words, append_columns, fold, hash_words, reduce_per_text, sample_texts, split_words)
+from churnlab.llm.near_duplicates import labelled_runs
+from churnlab.llm.words import (Words, append_columns, fold, reduce_per_text, sample_texts, split_words)
 
 LENGTH, SPAN, DECAY = 4, 6, 0.6
 # Symbols: 1 is the edge of a word, 2-27 a-z, 28 a digit, 29-47 other letters by code point; 0 is nothing.
@@ -153,7 +154,7 @@ def _machine(x: np.ndarray, sign: np.ndarray, weight: np.ndarray, strength: floa
 def _scale(worst: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and bias of a logistic curve through the training texts' worst words."""
     x = np.stack([worst, np.ones(len(worst))], axis=1)
-    weight = 1 / np.bincount(labels, minlength=2)[labels]
+    weight = np.full(len(labels), 2 / len(labels))
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -172,7 +173,7 @@ def _telling_words(words: Words, labels: np.ndarray) -> list[np.ndarray]:
     so they count once.
     """
     text = np.repeat(np.arange(len(labels)), np.diff(words.offsets))
-    least = reduce_per_text(np.minimum, hash_words(words.distinct)[words.codes], words.offsets, 0)
+    least = reduce_per_text(np.minimum, *labelled_runs(words), 0)
     copies = np.unique(least, return_inverse=True)[1]
     keys, depth, word = byte_grams(words.distinct, LENGTH)
     whole = depth >= LENGTH

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text bytes handled together inside a task; a longer single text is taken alone.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20
 
 
 class Words(NamedTuple):
