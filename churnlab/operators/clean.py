@@ -104,7 +104,7 @@ def fit_cleaning(df: DataFrame, columns: list[str], numeric: list[str], scaled:
     """Every piece of cleaning and encoding state in one aggregate pass.
 
     Returns ``gaps`` (missing values per column), ``medians`` (numeric columns
-    with gaps), ``missing`` (columns still missing a value after numeric
+    with gaps), ``all_medians`` (all of them, for later rows), ``missing`` (columns still missing a value after numeric
     imputation), ``ranges`` (min, max of the scaled columns after imputation)
     and ``levels`` (sorted distinct values of the categorical columns, whose
     sets are bounded by their vocabularies).
@@ -133,4 +133,4 @@ def fit_cleaning(df: DataFrame, columns: list[str], numeric: list[str], scaled:
     levels = {c: list(row[f"{c}__lv"]) for c in categorical}
     gaps = {c: row[f"{c}__miss"] for c in columns}
     return {"medians": medians, "missing": missing, "ranges": ranges, "levels": levels,
-            "gaps": gaps}
+            "gaps": gaps, "all_medians": {c: row[f"{c}__med"] for c in numeric}}

@@ -1,17 +1,18 @@
 """Exact stratified train/test split, reproducible and independent of partitioning.
 
-Class sizes are a tiny aggregate; the per-class test quotas follow the
-largest-remainder rule.  Rows of a class are ranked by a seeded hash of the id
-with the skew-safe ordered scan (a class is half the data, so a window per
-class would run in one task), and the first rows up to the train quota train.
+Rows of a class are ordered by a seeded hash of their id, and the first ones
+train.  No row has to move for that: counts per hash prefix show in which prefix
+the last training row lies, only the rows of that prefix are ranked, and every
+row is then compared with the last training row of its class.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.operators.sequence import ordered_scan
+# Hexadecimal digits of the prefix: at most 4096 counts per class reach the driver.
+PREFIX = 3
 
 
 def split_quotas(class_sizes: dict, test_tenths: int = 3) -> dict:
@@ -38,15 +39,25 @@ def stratified_split(df: DataFrame, id_col: str, label: str, seed: int = 42,
 
     Within a class, rows are ordered by the lower-case hex MD5 of
     '<seed>:split:<id>', then by id; the first (size - test quota) rows train.
+    Rows that share an id are never split up.
     """
-    sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count("*").alias("n")).collect()}
-    quotas = split_quotas(sizes, test_tenths)
-    hashed = df.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:split:"), F.col(id_col))))
-    ranked = ordered_scan(hashed, [label], ["_h", id_col], row_number="_rank")
-    train_quota = None
-    for c, size in sizes.items():
-        cond = F.col(label) == F.lit(c)
-        value = F.lit(size - quotas[c])
-        train_quota = F.when(cond, value) if train_quota is None else train_quota.when(cond, value)
-    split = F.when(F.col("_rank") <= train_quota, F.lit("train")).otherwise(F.lit("test"))
-    return ranked.withColumn("split", split).drop("_h", "_rank")
+    order = F.md5(F.concat(F.lit(f"{seed}:split:"), F.col(id_col)))
+    keys = df.select(F.col(label).alias("label"), F.col(id_col).alias("id"), order.alias("hash"),
+                     F.substring(order, 1, PREFIX).alias("prefix"))
+    counts: dict = {}
+    for r in keys.groupBy("label", "prefix").agg(F.count("*").alias("n")).collect():
+        counts.setdefault(r["label"], []).append((r["prefix"], r["n"]))
+    quotas = split_quotas({c: sum(n for _, n in parts) for c, parts in counts.items()}, test_tenths)
+    in_cut, is_last, train = F.lit(False), F.lit(False), F.lit(False)
+    for value, parts in counts.items():
+        left = sum(n for _, n in parts) - quotas[value]
+        for prefix, n in sorted(parts):
+            if 0 < left <= n:  # the last training row has this rank within this prefix
+                here = F.col("label").eqNullSafe(F.lit(value)) & (F.col("prefix") == prefix)
+                in_cut, is_last = in_cut | here, is_last | (here & (F.col("rank") == left))
+            left -= n
+    by_hash = Window.partitionBy("label").orderBy("hash", "id")
+    for r in keys.where(in_cut).withColumn("rank", F.row_number().over(by_hash)).where(is_last).collect():
+        before = (order < r["hash"]) | ((order == r["hash"]) & (F.col(id_col) <= F.lit(r["id"])))
+        train = train | (F.col(label).eqNullSafe(F.lit(r["label"])) & before)
+    return df.withColumn("split", F.when(train, "train").otherwise("test"))

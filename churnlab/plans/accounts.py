@@ -13,9 +13,10 @@ from pyspark.sql.window import Window
 from churnlab.operators import accounts as acc
 from churnlab.plans._sql import ANALYSIS_CTE, CURRENT_CTE
 from churnlab.schemas import ACCOUNT_COLUMNS, ACCOUNT_SNAPSHOTS_SCHEMA
-from churnlab.session import new_job_dir
+from churnlab.session import kept_dir, new_job_dir
 from churnlab.sources.landing import as_landing_glob, land_files, read_landed
 from churnlab.sources.tables import read_table, table_path
+from churnlab.streaming import snapshot_ingest
 
 
 def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def land_account_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     stream with a checkpoint, so a re-run or restart appends only files not
     yet loaded; copies of a line are dropped on read.
     """
-    job = new_job_dir(spark, "land_account_snapshots")
+    job = kept_dir(spark, "land_account_snapshots", base_dir)
     raw = f"{job}/raw"
     landing = as_landing_glob(table_path(base_dir, "account_snapshots"))
     land_files(spark, landing, raw, f"{job}/checkpoint",
@@ -45,8 +46,14 @@ SELECT {', '.join(ACCOUNT_COLUMNS)} FROM (
 
 
 def current_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current table: the latest version of each customer key."""
-    return acc.current_accounts(snapshots(spark, base_dir))
+    """The current table: the latest version of each customer key.
+
+    Files not merged yet are merged into the kept table, which is then returned.
+    """
+    job = kept_dir(spark, "current_accounts", base_dir)
+    landing = as_landing_glob(table_path(base_dir, "account_snapshots"))
+    snapshot_ingest.ingest(spark, landing, f"{job}/current", f"{job}/checkpoint")
+    return snapshot_ingest.read_current(spark, f"{job}/current")
 
 
 CURRENT_ACCOUNTS_SQL = f"WITH {CURRENT_CTE} SELECT * FROM current"
@@ -62,8 +69,8 @@ def validate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     validated = acc.validated_accounts(acc.current_accounts(snapshots(spark, base_dir)))
     path = f"{job}/validated"
     validated.write.mode("overwrite").partitionBy("is_valid").parquet(path)
-    written = spark.read.parquet(path).withColumn("is_valid", F.col("is_valid").cast("boolean"))
-    return acc.validation_result(written)
+    # With the schema given, a table without rows (and so without files) can be read as well.
+    return acc.validation_result(spark.read.schema(validated.schema).parquet(path))
 
 
 VALIDATE_ACCOUNTS_SQL = f"""WITH {ANALYSIS_CTE}

@@ -14,7 +14,7 @@ from churnlab.operators import evaluate as ev
 from churnlab.operators.accounts import latest_by_key
 from churnlab.plans._sql import ANALYSIS_CTE, key_expr
 from churnlab.plans.analysis import analysis, materialize
-from churnlab.session import new_job_dir
+from churnlab.session import kept_dir
 from churnlab.sources.tables import path_exists, read_table
 from churnlab.vocab import MODEL_NAMES
 
@@ -171,6 +171,33 @@ def append_metrics_history(spark: SparkSession, evaluated: DataFrame, history: s
 
 
 def record_metrics_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Evaluate every backtest and append the results to a metrics history table."""
-    history = f"{new_job_dir(spark, 'record_metrics_history')}/history"
+    """Evaluate every backtest and append what is new to the kept metrics history."""
+    history = f"{kept_dir(spark, 'record_metrics_history', base_dir)}/history"
     return append_metrics_history(spark, evaluate_backtests(spark, base_dir), history)
+
+
+def backtest_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted against observed churn rate in ten score bands per backtest and model.
+
+    A score on an inner edge belongs to the band above; scores outside 0 to 1 to none.
+    """
+    score = F.col("score")
+    band = F.when(score.between(0, 1), 1 + sum((score >= k / 10).cast("int") for k in range(1, 10)))
+    churned = F.coalesce(F.col("label") == 1, F.lit(False)).cast("double")
+    found = scores(spark, base_dir).withColumn("_band", band).withColumn("_churned", churned)
+    inside = {k: F.col("_band") == k for k in range(1, 11)}
+    one = found.groupBy(*GROUP).agg(*[
+        F.struct(F.lit(k).alias("band"), F.count_if(here).alias("n"), F.avg(F.when(here, score)).alias("predicted_rate"),
+                 F.avg(F.when(here, F.col("_churned"))).alias("observed_rate")).alias(f"b{k}") for k, here in inside.items()])
+    return one.select(*GROUP, F.inline(F.array(*[f"b{k}" for k in inside])))
+
+
+BACKTEST_CALIBRATION_SQL = """WITH b AS (
+  SELECT *, CASE WHEN isnan(score) OR score < 0 OR score > 1 THEN NULL
+                 ELSE len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[], lambda e: score >= e)) + 1
+            END AS band FROM backtest_scores)
+SELECT g.backtest_id, g.model, CAST(k.band AS INTEGER) AS band, count(b.band) AS n, avg(b.score) AS predicted_rate,
+       avg(CASE WHEN b.band IS NOT NULL THEN (b.label = 1)::INTEGER END) AS observed_rate
+FROM (SELECT DISTINCT backtest_id, model FROM backtest_scores) g CROSS JOIN range(1, 11) k(band)
+LEFT JOIN b ON b.backtest_id = g.backtest_id AND b.model = g.model AND b.band = k.band
+GROUP BY ALL"""

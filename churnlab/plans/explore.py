@@ -7,7 +7,7 @@ plot), computed as aggregates rather than drawn.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.operators import stats
@@ -193,3 +193,47 @@ SELECT f.Churn, f.n, f.q1, f.median, f.q3,
 FROM f JOIN cleaned c ON c.Churn = f.Churn
 GROUP BY f.Churn, f.n, f.q1, f.median, f.q3
 """
+
+
+def churn_rate_by_payment_method(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn share for every pair of payment method and contract type present, empty pairs included."""
+    pair = ["PaymentMethod", "Contract"]
+    cells = analysis(spark, base_dir).groupBy(*pair).agg(
+        F.count("*").alias("n"), F.count_if(F.col("Churn") == "Yes").alias("churned"))
+    # At most one cell per pair of vocabulary values, so one row holds the whole grid.
+    grid = cells.agg(F.collect_set("PaymentMethod").alias("methods"), F.collect_set("Contract").alias("contracts"),
+                     F.map_from_entries(F.collect_list(F.struct(F.struct(*pair), F.struct("n", "churned")))).alias("cells"))
+    filled = (grid.withColumn("PaymentMethod", F.explode("methods")).withColumn("Contract", F.explode("contracts"))
+              .withColumn("cell", F.try_element_at("cells", F.struct(*pair))))
+    counted = filled.select(*pair, *[F.coalesce(f"cell.{c}", F.lit(0)).cast("long").alias(c) for c in ("n", "churned")])
+    return counted.withColumn("churn_rate", F.when(F.col("n") > 0, F.col("churned") / F.col("n")))
+
+
+CHURN_RATE_BY_PAYMENT_METHOD_SQL = f"""WITH {ANALYSIS_CTE}
+SELECT p.PaymentMethod, c.Contract, count(a.customerID) AS n, count(*) FILTER (WHERE a.Churn = 'Yes') AS churned,
+       CASE WHEN count(a.customerID) > 0 THEN count(*) FILTER (WHERE a.Churn = 'Yes') / count(a.customerID) END AS churn_rate
+FROM (SELECT DISTINCT PaymentMethod FROM analysis) p CROSS JOIN (SELECT DISTINCT Contract FROM analysis) c
+LEFT JOIN analysis a ON a.PaymentMethod = p.PaymentMethod AND a.Contract = c.Contract
+GROUP BY ALL"""
+
+
+def churn_survival_by_contract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of customers expected to stay beyond each month of tenure, per contract type.
+
+    The Kaplan-Meier estimate: customers who have not left yet count as long as they were seen.
+    """
+    # One row per contract and month of tenure (73 at most): windows over it stay small.
+    months = analysis(spark, base_dir).groupBy("Contract", "tenure").agg(
+        F.count("*").alias("n"), F.count_if(F.col("Churn") == "Yes").alias("churned"))
+    later = Window.partitionBy("Contract").orderBy(F.desc("tenure"))
+    until = Window.partitionBy("Contract").orderBy("tenure")
+    return (months.withColumn("at_risk", F.sum("n").over(later))
+            .withColumn("survival", F.product(1 - F.col("churned") / F.col("at_risk")).over(until))
+            .select("Contract", "tenure", "at_risk", "churned", "survival"))
+
+
+CHURN_SURVIVAL_BY_CONTRACT_SQL = f"""WITH {ANALYSIS_CTE},
+m AS (SELECT t.Contract, t.tenure, count(*) AS at_risk, count_if(a.tenure = t.tenure AND a.Churn = 'Yes') AS churned
+      FROM (SELECT DISTINCT Contract, tenure FROM analysis) t
+      JOIN analysis a ON a.Contract = t.Contract AND a.tenure >= t.tenure GROUP BY ALL)
+SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY Contract ORDER BY tenure) AS survival FROM m"""

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from churnlab.operators import history as H
 from churnlab.operators.accounts import current_accounts
 from churnlab.plans._sql import canonical_expr, key_expr
-from churnlab.session import new_job_dir
-from churnlab.sources.tables import read_table
+from churnlab.schemas import ACCOUNT_SNAPSHOTS_SCHEMA
+from churnlab.session import kept_dir
+from churnlab.sources.landing import as_landing_glob
+from churnlab.sources.tables import read_table, table_path
+from churnlab.streaming.batches import latest_version, merge_landed
 from churnlab.vocab import CATEGORY_VOCAB
 
 # The instant a reproduced training run looks back to.
@@ -109,10 +112,17 @@ WHERE e.em > k.extracted_at
 
 
 def customer_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every version of each customer with its validity interval, written as a table."""
-    path = f"{new_job_dir(spark, 'customer_history_intervals')}/history"
-    H.version_intervals(_snapshots(spark, base_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*H.INTERVAL_COLUMNS)
+    """Every version of each customer with its validity interval, in a kept table.
+
+    Newly landed files only change the intervals of the customers in them.
+    """
+    def merge(previous: DataFrame | None, lines: DataFrame) -> DataFrame:
+        return H.version_intervals(lines) if previous is None else H.update_intervals(previous, lines)
+
+    job = kept_dir(spark, "customer_history_intervals", base_dir)
+    merge_landed(spark, as_landing_glob(table_path(base_dir, "account_snapshots")),
+                 ACCOUNT_SNAPSHOTS_SCHEMA, merge, f"{job}/history", f"{job}/checkpoint")
+    return latest_version(spark, f"{job}/history", H.INTERVAL_SCHEMA).select(*H.INTERVAL_COLUMNS)
 
 
 CUSTOMER_HISTORY_INTERVALS_SQL = f"""WITH {_LINES_CTE}
@@ -136,3 +146,28 @@ SELECT {', '.join('_key AS customerID' if c == 'customerID' else c for c in AS_O
   FROM klines WHERE _key IS NOT NULL AND landed_at <= TIMESTAMPTZ '2025-04-01 00:00:00+00'
     AND extracted_at <= TIMESTAMPTZ '2025-04-01 00:00:00+00') WHERE _r = 1
 """
+
+
+def monthly_churn_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers at the start of each month, joined, won back, lost and at its end."""
+    return H.churn_flow(_snapshots(spark, base_dir))
+
+
+# Every customer's state at every month's start, from all lines known by then.
+MONTHLY_CHURN_FLOW_SQL = f"""WITH k AS (
+  SELECT {key_expr()} AS c, landed_at, extracted_at, snapshot_id, line_no, {canonical_expr('Churn')} AS churn
+  FROM account_snapshots),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(landed_at AT TIME ZONE 'UTC')),
+                                         date_trunc('month', max(landed_at AT TIME ZONE 'UTC')) + INTERVAL 1 MONTH,
+                                         INTERVAL 1 MONTH)) AS t FROM account_snapshots),
+state AS (SELECT t, c, arg_max(churn, (extracted_at, landed_at, snapshot_id, line_no)) AS s
+          FROM k JOIN months ON landed_at AT TIME ZONE 'UTC' <= t AND extracted_at AT TIME ZONE 'UTC' <= t
+          WHERE c IS NOT NULL AND churn IS NOT NULL GROUP BY ALL),
+change AS (SELECT e.t - INTERVAL 1 MONTH AS t, o.s AS before, e.s AS after
+           FROM state e LEFT JOIN state o ON o.c = e.c AND o.t = e.t - INTERVAL 1 MONTH)
+SELECT CAST(m.t AS DATE) AS month, count(*) FILTER (WHERE before = 'No') AS opening,
+       count(*) FILTER (WHERE before IS NULL AND after = 'No') AS joined, count(*) FILTER (WHERE before = 'Yes' AND after = 'No') AS won_back,
+       count(*) FILTER (WHERE before = 'No' AND after = 'Yes') AS lost, count(*) FILTER (WHERE after = 'No') AS closing,
+       CASE WHEN count(*) FILTER (WHERE before = 'No') > 0
+            THEN count(*) FILTER (WHERE before = 'No' AND after = 'Yes') / count(*) FILTER (WHERE before = 'No') END AS churn_rate
+FROM months m LEFT JOIN change USING (t) WHERE m.t < (SELECT max(t) FROM months) GROUP BY ALL"""

@@ -8,21 +8,24 @@ iterations read a written table rather than recomputing the extract pipeline.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlab.operators import accounts as acc
 from churnlab.operators import clean, encode
 from churnlab.operators import evaluate as ev
 from churnlab.operators import models as mdl
 from churnlab.operators.split import stratified_split
-from churnlab.plans.analysis import CLEANED_CTE, fitted_analysis
+from churnlab.plans.analysis import CLEANED_CTE, analysis, fitted_analysis
 from churnlab.plans.backtests import append_metrics_history
 from churnlab.schemas import CUSTOMER_COLUMNS
-from churnlab.session import new_job_dir
+from churnlab.session import kept_dir
 from churnlab.sources.stage import stage
+from churnlab.sources.tables import path_exists
 from churnlab.vocab import LABEL_ENCODED, ONE_HOT, TENURE_BANDS
 
 # The 14 model inputs, in vector order.
@@ -80,13 +83,10 @@ def tenure_band(months) -> F.Column:
 def prepare(spark: SparkSession, base_dir: str, analysis_set: DataFrame | None = None) -> Prepared:
     """Fit cleaning and encoding on the analysis set and encode it (30 columns)."""
     imputed, state = fitted_analysis(spark, base_dir, analysis_set, LABEL_ENCODED + ONE_HOT)
-    medians, ranges = state["medians"], state["ranges"]
+    medians, ranges = state["all_medians"], state["ranges"]
     vocab = {c: state["levels"][c] for c in LABEL_ENCODED}
     levels = {c: state["levels"][c] for c in ONE_HOT}
-    banded = imputed.withColumn("tenure_group", tenure_band(F.col("tenure")))
-    scaled = clean.min_max_scale(banded, ranges)
-    coded = encode.apply_label_codes(scaled, vocab)
-    encoded = encode.apply_one_hot(coded, levels)
+    encoded = encode_rows(imputed, ranges, vocab, levels)
     head = [c for c in CUSTOMER_COLUMNS if c not in ONE_HOT]
     tail = ["tenure_group", *[f"{c}_enc" for c in LABEL_ENCODED],
             *[f"{c}_{v}" for c in ONE_HOT for v in levels[c][1:]]]
@@ -94,6 +94,13 @@ def prepare(spark: SparkSession, base_dir: str, analysis_set: DataFrame | None =
                     vocab, levels)
 
 
+def encode_rows(imputed: DataFrame, ranges: dict, vocab: dict, levels: dict) -> DataFrame:
+    """Add the tenure band, scale numbers and encode categories with fitted values."""
+    banded = imputed.withColumn("tenure_group", tenure_band(F.col("tenure")))
+    scaled = clean.min_max_scale(banded, ranges)
+    return encode.apply_one_hot(encode.apply_label_codes(scaled, vocab), levels)
+
+
 def encode_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The encoded table: cleaned columns, tenure band, label codes and indicators."""
     return prepare(spark, base_dir).encoded
@@ -126,11 +133,11 @@ features AS (
   FROM encoded)"""
 
 
-def features_of(encoded: DataFrame) -> DataFrame:
-    """customerID, 14-double feature array (absent indicators are 0), label."""
+def features_of(encoded: DataFrame, keep: tuple[str, ...] = ("customerID",)) -> DataFrame:
+    """The columns to keep, 14-double feature array (absent indicators are 0), label."""
     present = set(encoded.columns)
     parts = [F.col(f"`{c}`").cast("double") if c in present else F.lit(0.0) for c in FEATURES]
-    return encoded.select("customerID", F.array(*parts).alias("features"),
+    return encoded.select(*keep, F.array(*parts).alias("features"),
                           F.col(LABEL).cast("double").alias("label"))
 
 
@@ -147,7 +154,7 @@ def split_features(spark: SparkSession, base_dir: str,
     """Staged feature rows with their split, and the fitted state."""
     prep = prepare(spark, base_dir, analysis_set)
     features = stage(features_of(prep.encoded), "features")
-    return stage(stratified_split(features, "customerID", "label", SEED), "split_features"), prep
+    return stratified_split(features, "customerID", "label", SEED), prep
 
 
 def split_train_test(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,12 +178,31 @@ FROM ranked JOIN quota USING (label)
 """
 
 
+def _save(spark: SparkSession, base_dir: str, name: str, model, prep: Prepared) -> str:
+    """Save a model with its state; from then on it is the one that others load.
+
+    Every save has its own folder, so a reader never meets a half-written model.
+    """
+    job = kept_dir(spark, name, base_dir)
+    path = f"{job}/models/{uuid.uuid4().hex}"
+    mdl.save_with_state(model, path, prep.state_frames(spark))
+    (spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"))
+     .write.mode("append").parquet(f"{job}/saved"))
+    return path
+
+
+def saved_model(spark: SparkSession, base_dir: str, name: str) -> str | None:
+    """Where the latest saved model of that name is, if there is one."""
+    saved = f"{kept_dir(spark, name, base_dir)}/saved"
+    if not path_exists(spark, saved):
+        return None
+    return spark.read.parquet(saved).agg(F.max_by("path", "saved_at")).first()[0]
+
+
 def _train_logistic(spark, base_dir):
     rows, prep = split_features(spark, base_dir)
     model = mdl.fit_logistic(rows.filter(F.col("split") == "train"), LOGISTIC_C)
-    path = f"{new_job_dir(spark, 'logistic_regression')}"
-    mdl.save_with_state(model, path, prep.state_frames(spark))
-    return model, rows, path
+    return model, rows, _save(spark, base_dir, "logistic_regression", model, prep)
 
 
 def train_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,14 +217,26 @@ def score_test_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     return mdl.score(model, rows.filter(F.col("split") == "test"))
 
 
+def score_current_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn probability of every valid current customer by the saved logistic model.
+
+    Features are built with the values saved with the model, so a customer's
+    probability does not depend on who else is scored.  Without a saved model
+    one is trained and saved first.
+    """
+    path = saved_model(spark, base_dir, "logistic_regression") or _train_logistic(spark, base_dir)[2]
+    state = mdl.load_state(spark, path)
+    rows = clean.impute(acc.with_total_charges(analysis(spark, base_dir)), state["medians"])
+    encoded = encode_rows(rows, state["ranges"], state["vocab"], state["levels"])
+    return mdl.score(mdl.load_logistic(path), features_of(encoded, ("customerID", "Churn")), ("customerID", "Churn"))
+
+
 def _train_forest(spark, base_dir, rows=None, prep=None):
     if rows is None:
         rows, prep = split_features(spark, base_dir)
     model = mdl.fit_forest(rows.filter(F.col("split") == "train"), FOREST["trees"],
                            FOREST["depth"], FOREST["features_per_split"], SEED)
-    path = f"{new_job_dir(spark, 'random_forest')}"
-    mdl.save_with_state(model, path, prep.state_frames(spark))
-    return model, rows, path
+    return model, rows, _save(spark, base_dir, "random_forest", model, prep)
 
 
 def train_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,7 +266,7 @@ def evaluate_models(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Data
 def evaluate_trained_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per model: test rows and five metrics; both rows are appended to the history."""
     _, report = evaluate_models(spark, base_dir)
-    history = f"{new_job_dir(spark, 'metrics_history')}/history"
+    history = f"{kept_dir(spark, 'metrics_history', base_dir)}/history"
     run_id = F.unix_millis(F.current_timestamp())
     append_metrics_history(spark, report.withColumn("backtest_id", run_id), history)
     return report

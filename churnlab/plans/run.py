@@ -2,14 +2,15 @@
 and the refresh that retrains whenever a new extract lands.
 
 A run writes everything under one run folder in the shared storage: the
-validated table, the cleaned table, the staged features, both saved models
-with their state, the metrics history and the run records.
+validated table, both saved models with their state and the run records.  Its
+metrics go to a history that several runs can share.
 """
 
 from __future__ import annotations
 
 import time
 import traceback
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from churnlab.plans import models as M
 from churnlab.plans.analysis import NUMERIC, NUMERIC_RAW, TEXT_COLUMNS
 from churnlab.plans.backtests import append_metrics_history
 from churnlab.schemas import ACCOUNT_SNAPSHOTS_SCHEMA, CUSTOMER_COLUMNS, METRIC_NAMES
-from churnlab.session import new_job_dir
+from churnlab.session import kept_dir, new_job_dir
 from churnlab.sources.landing import as_landing_glob
 from churnlab.sources.stage import stage
 from churnlab.sources.tables import path_exists, read_table, table_path
@@ -41,11 +42,10 @@ def _validated(spark: SparkSession, base_dir: str, run_dir: str) -> DataFrame:
     validated = acc.validated_accounts(
         acc.current_accounts(read_table(spark, base_dir, "account_snapshots")))
     validated.write.mode("overwrite").partitionBy("is_valid").parquet(f"{run_dir}/validated")
-    return spark.read.parquet(f"{run_dir}/validated").withColumn(
-        "is_valid", F.col("is_valid").cast("boolean"))
+    return spark.read.schema(validated.schema).parquet(f"{run_dir}/validated")
 
 
-def _train_and_evaluate(spark: SparkSession, base_dir: str, run_dir: str, run_id: int):
+def _train_and_evaluate(spark: SparkSession, base_dir: str, run_dir: str, run_id: int, history: str):
     validated = _validated(spark, base_dir, run_dir)
     customers = validated.count()
     analysis_set = acc.analysis_set(validated)
@@ -62,22 +62,25 @@ def _train_and_evaluate(spark: SparkSession, base_dir: str, run_dir: str, run_id
                    "test_scores")
     report = stage(ev.classification_report(scored, ["model"], score="probability", digits=4),
                    "model_report")
-    append_metrics_history(spark, report.withColumn("backtest_id", F.lit(run_id)),
-                           f"{run_dir}/metrics_history")
+    append_metrics_history(spark, report.withColumn("backtest_id", F.lit(run_id)), history)
     return report, customers
 
 
-def run_once(spark: SparkSession, base_dir: str, run_dir: str) -> DataFrame:
+def run_once(spark: SparkSession, base_dir: str, run_dir: str, run_id: int | None = None,
+             history: str | None = None) -> DataFrame:
     """One full run over the extracts under ``base_dir``: never raises.
 
     Returns one row per model (run record plus metrics) on success, or one
     failed row carrying the error.  The run record and its three run-level
-    metric points are appended under ``run_dir``.
+    metric points are appended under ``run_dir``, the metrics to ``history`` (by
+    default in ``run_dir`` too), once per run id.  The id is the start time in
+    milliseconds if none is given.
     """
     started = time.time()
-    run_id = int(started * 1000)
+    run_id = int(started * 1000) if run_id is None else run_id
     try:
-        report, customers = _train_and_evaluate(spark, base_dir, run_dir, run_id)
+        report, customers = _train_and_evaluate(spark, base_dir, run_dir, run_id,
+                                                history or f"{run_dir}/metrics_history")
         status, error = "success", None
     except Exception as exc:
         report, customers = None, 0
@@ -85,7 +88,7 @@ def run_once(spark: SparkSession, base_dir: str, run_dir: str) -> DataFrame:
     duration = round(time.time() - started, 2)
     record = spark.createDataFrame(
         [(run_id, status, None, duration, customers, error)], RUN_SCHEMA).withColumn(
-        "started_at", F.timestamp_millis(F.lit(run_id)))
+        "started_at", F.timestamp_millis(F.lit(int(started * 1000))))
     record.write.mode("append").parquet(f"{run_dir}/runs")
     points = record.select(
         "run_id", F.col("started_at").alias("ts"),
@@ -194,8 +197,9 @@ def refresh_on_landing(spark: SparkSession, landing: str, work: str,
     """Retrain every time new extract files land (one run per micro-batch).
 
     New files are appended to the raw table under ``work``; the run then
-    uses every line landed so far.  A failed run is recorded as failed and the
-    stream goes on.  With ``processing_time`` the stream keeps running on that
+    uses every line landed so far.  All runs share one metrics history, with the
+    batch id as run id, so a replayed batch adds nothing to it.  A failed run is
+    recorded as failed and the stream goes on.  With ``processing_time`` the stream keeps running on that
     schedule (the caller stops it); otherwise it processes what is there and stops.
     """
     raw_base = f"{work}/raw"
@@ -203,7 +207,9 @@ def refresh_on_landing(spark: SparkSession, landing: str, work: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{raw}/_batch={batch_id}")
-        result = run_once(spark, raw_base, f"{work}/runs/{batch_id}")
+        # A replay gets a folder of its own: its record replaces the first attempt's below.
+        result = run_once(spark, raw_base, f"{work}/runs/{batch_id}/{uuid.uuid4().hex}", batch_id,
+                          f"{work}/metrics_history")
         result.write.mode("overwrite").parquet(f"{work}/run_records/_batch={batch_id}")
 
     reader = (spark.readStream.schema(ACCOUNT_SNAPSHOTS_SCHEMA).format("parquet")
@@ -226,6 +232,6 @@ def read_refresh_runs(spark: SparkSession, work: str) -> DataFrame:
 
 def scheduled_snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the training job once per landed extract batch; return every run's record."""
-    work = new_job_dir(spark, "scheduled_snapshot_refresh")
+    work = kept_dir(spark, "scheduled_snapshot_refresh", base_dir)
     refresh_on_landing(spark, as_landing_glob(table_path(base_dir, "account_snapshots")), work)
     return read_refresh_runs(spark, work)

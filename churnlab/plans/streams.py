@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlab.session import new_job_dir
+from churnlab.session import kept_dir
 from churnlab.sources.landing import as_landing_glob
 from churnlab.sources.tables import table_path
 from churnlab.streaming import metric_rollup, run_status, snapshot_ingest
@@ -20,7 +20,7 @@ CURRENT_KEY_COLUMNS = ["customerID", "snapshot_id", "line_no", "extracted_at", "
 
 def streaming_metric_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The two-minute rollup maintained by a stream over the metric-point files."""
-    job = new_job_dir(spark, "streaming_metric_rollup")
+    job = kept_dir(spark, "streaming_metric_rollup", base_dir)
     landing = as_landing_glob(table_path(base_dir, "metric_points"))
     metric_rollup.run_rollup(spark, landing, f"{job}/rollup", f"{job}/checkpoint")
     return metric_rollup.read_rollup(spark, f"{job}/rollup")
@@ -28,7 +28,7 @@ def streaming_metric_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_run_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-host run status maintained by a stream over the shipped log files."""
-    job = new_job_dir(spark, "streaming_run_status")
+    job = kept_dir(spark, "streaming_run_status", base_dir)
     landing = as_landing_glob(table_path(base_dir, "run_log"))
     run_status.run_status(spark, landing, f"{job}/status", f"{job}/checkpoint")
     return run_status.read_status(spark, f"{job}/status")
@@ -36,7 +36,7 @@ def streaming_run_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current customer table maintained by merging each landed file once."""
-    job = new_job_dir(spark, "snapshot_stream_ingest")
+    job = kept_dir(spark, "snapshot_stream_ingest", base_dir)
     landing = as_landing_glob(table_path(base_dir, "account_snapshots"))
     snapshot_ingest.ingest(spark, landing, f"{job}/current", f"{job}/checkpoint")
     return snapshot_ingest.read_current(spark, f"{job}/current").select(*CURRENT_KEY_COLUMNS)

@@ -8,6 +8,7 @@ local session without it (a laptop, a test) gets a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Folder for tables, models and stream checkpoints that later runs go on from.
+TABLES_CONF = "spark.churnlab.tables.dir"
 
 # Settings every job relies on: UTC instants, adaptive execution with skew
 # handling, and Arrow for the few pandas steps.
@@ -92,3 +95,16 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
     return path
+
+
+def kept_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """Where a job keeps what its next run over the same input folder goes on from.
+
+    With ``spark.churnlab.tables.dir`` set, that is one fixed place per job and
+    input folder.  Without it every run gets a fresh folder, so a single call
+    returns the full result.
+    """
+    root = spark.conf.get(TABLES_CONF, None)
+    if not root:
+        return new_job_dir(spark, job)
+    return f"{root.rstrip('/')}/{job}/{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnlab.operators.accounts import latest_by_key
 from churnlab.sources.tables import path_exists
@@ -50,3 +53,33 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
                 jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
+
+
+def merge_landed(spark: SparkSession, landing: str, schema: StructType,
+                 merge: Callable[[DataFrame | None, DataFrame], DataFrame], table: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> None:
+    """Merge every file under ``landing`` not merged yet into ``table``, then stop.
+
+    ``merge`` takes the previous version of the table (None at first) and the new
+    lines, and returns the next version.  It is written under the batch id, so a
+    replayed batch builds the same version from the same previous one.
+    """
+    def on_batch(lines: DataFrame, batch_id: int) -> None:
+        earlier = [b for b in batch_ids(spark, table) if b < batch_id]
+        previous = spark.read.parquet(f"{table}/{BATCH}={earlier[-1]}") if earlier else None
+        write_batch(merge(previous, lines), table, batch_id)
+
+    reader = spark.readStream.schema(schema).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    query = (reader.load(landing).writeStream.foreachBatch(on_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def latest_version(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """The table as of the latest merged batch; empty before the first."""
+    ids = batch_ids(spark, table)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{table}/{BATCH}={ids[-1]}")

@@ -1,10 +1,10 @@
 """Continuous two-minute metric rollup over a landing folder of metric-point files.
 
-Points are deduplicated across batches and windowed by metric time with a
-four-day watermark: any point that arrives within four days of its time
-updates its window, however late; older ones may be dropped.  Update mode
-emits the full current value of every changed window, so writing those rows
-per batch (replacing a replayed batch) and reading the latest row per window
+A point counts if it is received within four days of its own time, however late
+it is within them.  The watermark follows the earlier of both times: a host whose
+clock runs ahead cannot move it on, so no point that counts is ever dropped.
+Update mode emits the full current sums of every changed group, so writing those
+rows per batch (replacing a replayed batch) and reading the latest row per group
 is exactly-once.
 """
 
@@ -17,24 +17,28 @@ from churnlab.operators.metrics import POINT_KEY, stat_for
 from churnlab.schemas import METRIC_POINTS_SCHEMA
 from churnlab.streaming.batches import latest_rows, write_batch
 
-ROLLUP_COLUMNS = ["window_start", "window_end", "metric", "model", "stat", "value", "points"]
-ROLLUP_SCHEMA = ("window_start timestamp, window_end timestamp, metric string, model string, "
-                 "stat string, value double, points bigint")
-KEY = ["window_start", "metric", "model"]
+KEY = ["window_start", "window_end", "metric", "model"]
+# A window's sums are kept per day on which its points fall for the watermark: one row,
+# unless clocks ran ahead.
+SUM_KEY = [*KEY, "day"]
+SUM_COLUMNS = [*SUM_KEY, "total", "highest", "points"]
+SUM_SCHEMA = ("window_start timestamp, window_end timestamp, metric string, model string, "
+              "day timestamp, total double, highest double, points bigint")
 
 
-def rollup_stream(points: DataFrame, seconds: int = 120, lateness: str = "4 days") -> DataFrame:
-    """Streaming rollup: dedupe within the watermark, then windowed avg/max/sum and count."""
-    watermarked = points.withWatermark("ts", lateness)
-    deduped = watermarked.dropDuplicates(POINT_KEY)
-    agg = deduped.groupBy(F.window("ts", f"{seconds} seconds").alias("w"), "metric", "model").agg(
-        F.avg("value").alias("_avg"), F.max("value").alias("_max"), F.sum("value").alias("_sum"),
-        F.count("*").alias("points"))
-    stat = stat_for(F.col("metric"))
-    value = (F.when(stat == "max", F.col("_max")).when(stat == "sum", F.col("_sum"))
-             .otherwise(F.col("_avg")))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "metric", "model", stat.alias("stat"), value.alias("value"), "points")
+def rollup_stream(points: DataFrame, seconds: int = 120, late_days: int = 4) -> DataFrame:
+    """Streaming sums per window, metric and model over distinct points received in time."""
+    received = F.coalesce("received_at", "ts")
+    step = seconds * 1_000_000
+    start = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(step))
+    in_time = F.unix_micros(received) - F.unix_micros("ts") <= late_days * 86_400_000_000
+    return (points.where(in_time).withColumn("_seen", F.least(received, "ts"))
+            .withWatermark("_seen", f"{late_days} days").dropDuplicatesWithinWatermark(POINT_KEY)
+            .groupBy(F.timestamp_micros(start).alias("window_start"),
+                     F.timestamp_micros(start + step).alias("window_end"),
+                     "metric", "model", F.window("_seen", "1 day").alias("_day"))
+            .agg(F.sum("value").alias("total"), F.max("value").alias("highest"), F.count("*").alias("points"))
+            .withColumn("day", F.col("_day.start")).select(*SUM_COLUMNS))
 
 
 def run_rollup(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -52,5 +56,11 @@ def run_rollup(spark: SparkSession, landing: str, output: str, checkpoint: str,
 
 
 def read_rollup(spark: SparkSession, output: str) -> DataFrame:
-    """The rollup table: the latest emitted row of every (window, metric, model)."""
-    return latest_rows(spark, output, KEY, ROLLUP_COLUMNS, ROLLUP_SCHEMA)
+    """The rollup table: the statistic of every (window, metric, model)."""
+    sums = latest_rows(spark, output, SUM_KEY, SUM_COLUMNS, SUM_SCHEMA)
+    whole = sums.groupBy(*KEY).agg(F.sum("total").alias("total"), F.max("highest").alias("highest"),
+                                   F.sum("points").alias("points"))
+    stat = stat_for(F.col("metric"))
+    value = (F.when(stat == "max", F.col("highest")).when(stat == "sum", F.col("total"))
+             .otherwise(F.col("total") / F.col("points")))
+    return whole.select(*KEY, stat.alias("stat"), value.alias("value"), "points")

@@ -14,42 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.operators.accounts import current_accounts, merge_current
 from churnlab.schemas import ACCOUNT_SNAPSHOTS_SCHEMA
-from churnlab.streaming.batches import batch_ids
+from churnlab.streaming.batches import latest_version, merge_landed
 
-CURRENT_SCHEMA = ACCOUNT_SNAPSHOTS_SCHEMA
 
-
-def _version(table: str, batch_id: int) -> str:
-    return f"{table}/_batch={batch_id}"
-
-
-def merge_batch(spark: SparkSession, table: str, lines: DataFrame, batch_id: int) -> None:
-    """Write version ``batch_id`` of the current table: the previous version plus ``lines``."""
-    earlier = [b for b in batch_ids(spark, table) if b < batch_id]
-    if earlier:
-        previous = spark.read.schema(CURRENT_SCHEMA).parquet(_version(table, earlier[-1]))
-        merged = merge_current(previous, lines)
-    else:
-        merged = current_accounts(lines)
-    merged.write.mode("overwrite").parquet(_version(table, batch_id))
+def _merge(previous: DataFrame | None, lines: DataFrame) -> DataFrame:
+    return current_accounts(lines) if previous is None else merge_current(previous, lines)
 
 
 def ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
            max_files_per_trigger: int | None = None, fmt: str = "parquet") -> None:
     """Merge every file under ``landing`` not yet merged, then stop."""
-    reader = spark.readStream.schema(ACCOUNT_SNAPSHOTS_SCHEMA).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    query = (reader.load(landing).writeStream
-             .foreachBatch(lambda df, batch_id: merge_batch(spark, table, df, batch_id))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    merge_landed(spark, landing, ACCOUNT_SNAPSHOTS_SCHEMA, _merge, table, checkpoint,
+                 max_files_per_trigger, fmt)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The latest version of the current table (empty before the first merge)."""
-    ids = batch_ids(spark, table)
-    if not ids:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(_version(table, ids[-1]))
+    return latest_version(spark, table, ACCOUNT_SNAPSHOTS_SCHEMA)

@@ -52,4 +52,3 @@ ONE_HOT = ["Contract", "PaymentMethod", "InternetService"]
 SCALED = ["tenure", "MonthlyCharges", "TotalCharges"]
 
 MODEL_NAMES = ["LogisticRegression", "RandomForest"]
-HOUSE_ACCOUNT = "C0000000000"

@@ -24,9 +24,10 @@ JOBS = [
     (explore, "tenure_group_counts"), (explore, "churn_rate_by_tenure_group"),
     (explore, "numeric_correlations"), (explore, "monthly_charges_histogram"),
     (explore, "monthly_charges_density"), (explore, "monthly_charges_box_by_churn"),
+    (explore, "churn_rate_by_payment_method"), (explore, "churn_survival_by_contract"),
     (backtests, "evaluate_backtests"), (backtests, "confusion_matrix_backtests"),
     (backtests, "backtest_model_winner"), (backtests, "latest_customer_scores"),
-    (backtests, "evaluate_by_contract"),
+    (backtests, "evaluate_by_contract"), (backtests, "backtest_calibration"),
     (monitor, "clean_metrics_history"), (monitor, "latest_model_metrics"),
     (monitor, "metrics_to_points"), (monitor, "metric_change_vs_previous_run"),
     (monitor, "dedupe_metric_points"), (monitor, "metric_rollup_120s"),
@@ -38,7 +39,7 @@ JOBS = [
     (monitor, "daily_run_success_rate"),
     (feed, "snapshot_summary"), (feed, "category_drift_between_snapshots"),
     (feed, "late_records_report"), (feed, "customer_history_intervals"),
-    (feed, "accounts_as_of"),
+    (feed, "accounts_as_of"), (feed, "monthly_churn_flow"),
     (models, "encode_accounts"), (models, "assemble_features"), (models, "split_train_test"),
 ]
 

@@ -178,6 +178,22 @@ def test_late_point_updates_its_window(spark):
                    (dt.datetime(2025, 3, 1, 18, 0), 1): 0.8}
 
 
+def test_too_late_points_never_count_in_any_batches(spark, data_root):
+    # Made-up delays: some points arrive six days late, and one host's clock runs ten days ahead.
+    day = F.expr("interval 1 day")
+    points = (read_table(spark, f"{data_root}/sf0.001", "metric_points")
+              .withColumn("received_at", F.when(F.col("point_id") % 5 == 0, F.col("ts") + 6 * day)
+                          .when(F.col("point_id") % 5 == 1, F.col("ts") - 10 * day).otherwise(F.col("received_at"))))
+    in_time = points.where(F.col("received_at") <= F.col("ts") + 4 * day)
+    want = M.rollup(M.dedupe_points(in_time), 120)
+    for parts in (1, 5):
+        landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="rollup-")
+        for f in _cut(points, "received_at", tempfile.mkdtemp(prefix="points-"), parts):
+            _land(f, landing)
+            metric_rollup.run_rollup(spark, landing, f"{work}/out", f"{work}/ckpt")
+        _same(metric_rollup.read_rollup(spark, f"{work}/out"), want)
+
+
 def test_text_logs_keep_file_and_line_position(spark):
     from churnlab.operators import logs as log_ops
     from churnlab.sources.logs import read_text_log
