@@ -28,6 +28,8 @@ LANDMARKS = 300
 # Labelled documents per class used for training.
 PER_CLASS = 1500
 THRESHOLD = 0.5
+# Words compared with the landmarks together, which bounds the memory of the training.
+BLOCK = 128
 # Shortest run of single characters that is read as one word.
 SPELLED = 4
 
@@ -89,10 +91,16 @@ def _kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     known = np.unique(code)
     table = np.zeros((len(known), len(landmarks)))
     np.add.at(table, (np.searchsorted(known, code), word), weight)
+    blocks = [_against(words[a:a + BLOCK], known, table) for a in range(0, len(words), BLOCK)]
+    return np.concatenate([np.zeros((0, len(landmarks))), *blocks])
+
+
+def _against(words: list[str], known: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Kernel values of some words, from the landmarks' weights per known subsequence."""
     word, code, weight = _profiles(words)
     at = np.minimum(np.searchsorted(known, code), len(known) - 1)
     hit = known[at] == code
-    out = np.zeros((len(words), len(landmarks)))
+    out = np.zeros((len(words), table.shape[1]))
     order = np.argsort(word[hit], kind="stable")
     word, rows = word[hit][order], table[at[hit][order]] * weight[hit][order][:, None]
     if len(word):
