@@ -1,15 +1,17 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The root of the tree predicts a word by its smoothed share of all training
-tokens.  A deeper state is a run of preceding words: it reaches back until it
-holds a word that is not common, so at most one state fits a position and none
-is a suffix of another.  A state is kept if the words seen after it differ
-enough from what the root expects, and its distribution is smoothed with the
-root's.  In a text each word is predicted by the kept state that fits, else by the root.
+tokens.  A deeper state is the last word before it, or the last two; a text
+begins and ends with a boundary that counts as a word.  A state is kept if it
+describes the words seen after it enough better than the next shorter kept one,
+and its distribution is smoothed with that one's.  Each word is predicted by the
+longest kept state that fits.
 
 The tree grows with the corpus and is never held in one place: positions meet
-their state's counts in a shuffle.  Only common words, of which there can be
-only so many, go to every task.
+their states' counts in a shuffle by the last word.  Positions after a hot word
+are dealt over several tasks by the word before it, and its counts, added up
+beforehand, go to each of them.  Only common words, of which there can be only so
+many, go to every task.
 """
 
 from __future__ import annotations
@@ -20,22 +22,41 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm.words import fold, hash_words, mix, reduce_per_text, slices, split_words
+from churnlab.llm.words import fold, hash_words, mix, slices, split_words
 from churnlab.sources.stage import stage
 
-# Most words in a state.
-DEPTH = 2
 # A common word has this share of all tokens (so there are at most 1 / COMMON) and this many occurrences.
 COMMON, COMMON_COUNT = 5e-7, 50
-# Bits by which a state must describe the words after it better than the root does.
+# Bits by which a state must describe the words after it better than the shorter one does.
 LEAST_GAIN = 16.0
-# Weight of the root in a state's distribution, in occurrences.
-ROOT_WEIGHT = 0.5
 # Distinct words held in a task before their counts are passed on.
 HELD = 500_000
+# Hash of the boundary of a text.
+BOUNDARY = np.uint64(0x5851F42D4C957F2D)
+# Columns of texts and packed positions on their way to their states' counts, and of what comes back.
+READ = {"_row": pa.int64(), "n_tokens": pa.int64(), "_part": pa.int64(), "_words": pa.binary(), "_codes": pa.binary(),
+        "_training": pa.binary(), "_last": pa.int64(), "_next": pa.int64(), "_n": pa.int64()}
+SCORED = {"_row": pa.int64(), "n_tokens": pa.int64(), "_key": pa.int64(), "n_known": pa.int64(),
+          "base_score": pa.float64(), "score": pa.float64(), "_fixed": pa.float64(), "_free": pa.float64()}
+
+
+def _ddl(types: dict[str, pa.DataType]) -> str:
+    names = {pa.int64(): "long", pa.float64(): "double", pa.binary(): "binary"}
+    return ", ".join(f"{c} {names[t]}" for c, t in types.items())
+
+
+def _rows(types: dict[str, pa.DataType], n: int, columns: dict) -> pa.RecordBatch:
+    """A batch of ``n`` rows with these columns; all others are null."""
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(n, t) if c not in columns else columns[c] if isinstance(columns[c], pa.Array)
+         else pa.array(columns[c], t) for c, t in types.items()], names=list(types))
+
+
+def _first_task(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return mix(hashes, 1) % np.uint64(parts)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -71,26 +92,58 @@ def _added(held: list[tuple]) -> pa.RecordBatch:
                                       names=["word", "n", "training"])
 
 
-def _states(codes: np.ndarray, offsets: np.ndarray, common: np.ndarray, hashes: np.ndarray,
-            depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions that a state can predict, and the hash of that state's words."""
-    first = np.repeat(offsets[:-1], np.diff(offsets))
-    position = np.arange(len(codes))
-    state = np.zeros(len(codes), np.uint64)
-    open_ = np.ones(len(codes), bool)
-    found = np.zeros(len(codes), bool)
-    for back in range(1, depth + 1):
-        open_ &= position - back >= first
-        at = np.flatnonzero(open_)
-        state[at] = mix(state[at] + hashes[codes[at - back]], back)
-        rare = ~common[codes[at - back]]
-        found[at[rare]] = True
-        open_[at[rare]] = False
-    at = np.flatnonzero(found)
-    return at, state[at]
-
-
-def score_texts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
+def _in_context(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words, and per position the codes of the word and the two before it, and its text.
+
+    Every text ends with the boundary, which also stands before its first word.
+    """
+    words = split_words(texts, lower="ascii")
+    hashes = np.append(hash_words(words.distinct), BOUNDARY)
+    boundary = len(hashes) - 1
+    codes = np.insert(words.codes.astype(np.int32), words.offsets[1:], boundary)
+    last = np.concatenate([[boundary], codes[:-1]]).astype(np.int32)
+    second = np.where(last == boundary, boundary, np.concatenate([[boundary], last[:-1]])).astype(np.int32)
+    return hashes, codes, last, second, np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.offsets) + 1)
+
+
+def _count_next(docs: DataFrame, hot: np.ndarray) -> DataFrame:
+    """How often each word (``_next``) comes after each ``hot`` one (``_last``) in training; tasks add up first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, codes, last, _, _ = _in_context(batch.column("text"))
+            at = np.isin(hashes, hot)[last]
+            pairs, n = np.unique(last[at].astype(np.int64) * len(hashes) + codes[at], return_counts=True)
+            before, after = np.divmod(pairs, len(hashes))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[before].view(np.int64)), pa.array(hashes[after].view(np.int64)),
+                                              pa.array(n.astype(np.int64))], names=["_last", "_next", "_n"])
+
+    return (docs.where("training").select(F.col("text").cast("string").alias("text"))
+            .mapInArrow(count, "_last long, _next long, _n long").groupBy("_last", "_next").agg(F.sum("_n").alias("_n")))
+
+
+def _judge(state: np.ndarray, word: np.ndarray, n: np.ndarray, fixed: np.ndarray, free: np.ndarray,
+           root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each word after its state, as a fixed part and a multiple of the root's probability.
+
+    ``fixed`` and ``free`` are these parts for the shorter state, and stay if this
+    one is not kept.  ``n`` are training occurrences.  Of N occurrences of a state
+    with D different words after it, the shorter state's distribution counts as D more.
+    """
+    pairs, first, pair = np.unique(mix(state, 3) + mix(word, 4), return_index=True, return_inverse=True)
+    states, owner = np.unique(state[first], return_inverse=True)
+    c = np.bincount(pair, n, len(pairs))
+    total = np.bincount(owner, c, len(states))
+    distinct = np.bincount(owner, c > 0, len(states))
+    shorter = fixed[first] + free[first] * root[first]
+    own = (c + distinct[owner] * shorter) / np.maximum(total + distinct, 1)[owner]
+    bits = np.bincount(owner, c * np.log2(np.where(c > 0, own, 1) / np.where(c > 0, shorter, 1)), len(states))
+    kept = ((total > 1) & (bits >= LEAST_GAIN))[owner]
+    weight = np.where(kept, distinct[owner] / np.maximum(total + distinct, 1)[owner], 1.0)
+    seen = np.where(kept, c / np.maximum(total + distinct, 1)[owner], 0.0)
+    return seen[pair] + weight[pair] * fixed, weight[pair] * free
+
+
+def score_texts(docs: DataFrame) -> DataFrame:
     """Score every text with a tree learned from those marked ``training``; a null text is empty.
 
     Returns the columns of ``docs`` but the text, and: n_tokens (words and one
@@ -101,86 +154,109 @@ def score_texts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     words = stage(count_words(docs), "words")
     total = words.agg(F.sum("n").alias("n"), F.sum("training").alias("training"),
                       F.count(F.when(F.col("training") > 0, 1)).alias("distinct")).first()
-    ends = docs.where("training").count()
+    texts, ends = docs.agg(F.count("*"), F.count(F.when(F.col("training"), 1))).first()
     train_tokens = (total["training"] or 0) + ends
     below = log10(train_tokens + 0.5 * ((total["distinct"] or 0) + (ends > 0) + 1))
     least = max(COMMON * (total["n"] or 0), COMMON_COUNT)
-    common = words.where(F.col("n") >= least).select("word", "training").toArrow()
-    keys = hash_words(common.column("word").combine_chunks()).view(np.int64)
+    common = words.where(F.col("n") >= least).select("word", "n", "training").toArrow()
+    keys = np.append(hash_words(common.column("word").combine_chunks()), BOUNDARY)
     order = np.argsort(keys)
-    keys, counts = keys[order], common.column("training").to_numpy()[order]
+    keys, counts = keys[order], np.append(common.column("training").to_numpy(), ends)[order]
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Tasks that the positions after a word are dealt over, so that none gets more than an average share of one word.
+    tasks = np.ceil(np.append(common.column("n").to_numpy(), texts)[order] * parts
+                    / max((total["n"] or 0) + texts, 1)).astype(np.int64)
+    hot, tasks = keys[tasks > 1], tasks[tasks > 1]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in slices(batches):
-            own = split_words(batch.column("text"), lower="ascii")
-            hashes = hash_words(own.distinct)
-            key = hashes.view(np.int64)
-            at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-            known = keys[at] == key if len(keys) else np.zeros(len(key), bool)
-            count = np.where(known, counts[at] if len(keys) else 0, 0)
-            root = np.where(known, np.log10(count + 0.5) - below, np.nan)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(own.offsets))
-            n_known = np.bincount(text, (count > 0)[own.codes], batch.num_rows).astype(np.int64) + (ends > 0)
-            base = reduce_per_text(np.add, np.nan_to_num(root)[own.codes], own.offsets, 0.0)
-            rare = np.flatnonzero(~known[own.codes])
-            at, state = _states(own.codes, own.offsets, known, hashes, depth)
-            def lists(positions: np.ndarray, values: np.ndarray) -> pa.Array:
-                return pa.ListArray.from_arrays(pa.array(np.searchsorted(positions, own.offsets), pa.int32()),
-                                                pa.array(values))
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in kept], pa.array(row + np.arange(batch.num_rows)),
-                 pa.array(np.diff(own.offsets) + 1), pa.array(n_known),
-                 pa.array(base + log10(ends + 0.5) - below), lists(rare, key[own.codes[rare]]),
-                 lists(at, state.view(np.int64)), lists(at, key[own.codes[at]]),
-                 lists(at, root[own.codes[at]].astype(np.float32))],
-                names=[*kept, "_row", "n_tokens", "n_known", "base_score", "_rare", "_state", "_next", "_root"])
+            hashes, codes, last, second, text = _in_context(batch.column("text"))
+            dealt = np.ones(len(hashes), np.uint64)
+            if len(hot):
+                at = np.minimum(np.searchsorted(hot, hashes), len(hot) - 1)
+                dealt = np.where(hot[at] == hashes, tasks[at], 1).astype(np.uint64)
+            part = (_first_task(hashes, parts)[last] + mix(hashes, 2)[second] % dealt[last]) % np.uint64(parts)
+            order = np.lexsort((last, part))
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            training = np.packbits(batch.column("training").to_numpy(zero_copy_only=False).astype(bool)).tobytes()
+            packed = []
+            for a, b in zip(cuts, cuts[1:]):
+                at = order[a:b]
+                used, own = np.unique(np.concatenate([codes[at], last[at], second[at]]), return_inverse=True)
+                # Bytes of equal weight stand side by side, which compresses best.
+                own = np.concatenate([own, text[at]]).astype("<u4").view(np.uint8).reshape(-1, 4).T
+                packed.append((hashes[used].tobytes(), pa.compress(own.tobytes(), "zstd", asbytes=True)))
+            types = {c: batch.column(c).type for c in kept} | READ
+            yield _rows(types, batch.num_rows, {
+                **{c: batch.column(c) for c in kept}, "_row": row + np.arange(batch.num_rows),
+                "n_tokens": np.bincount(text, minlength=batch.num_rows), "_part": np.arange(batch.num_rows) % parts})
+            yield _rows(types, parts, {
+                "_row": np.full(parts, row), "_part": np.arange(parts), "_words": [p[0] for p in packed],
+                "_codes": [p[1] for p in packed], "_training": [training] * parts, "_n": np.diff(cuts)})
             row += batch.num_rows
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, given = [], []
+        for batch in batches:
+            types = {c: batch.column(c).type for c in kept} | SCORED
+            rows = batch.filter(batch.column("n_tokens").is_valid())
+            yield _rows(types, rows.num_rows, {c: rows.column(c) for c in [*kept, "_row", "n_tokens"]}
+                        | {"_key": rows.column("_row")})
+            rows = batch.filter(batch.column("_last").is_valid())
+            given.append([rows.column(c).to_numpy() for c in ("_last", "_next", "_n")])
+            rows = batch.filter(batch.column("_words").is_valid())
+            for row, distinct, codes, training, n in zip(*(rows.column(c).to_pylist() for c in (
+                    "_row", "_words", "_codes", "_training", "_n"))):
+                own = np.frombuffer(pa.decompress(codes, 16 * n, "zstd", asbytes=True), np.uint8)
+                own = np.ascontiguousarray(own.reshape(4, -1).T).view("<u4").reshape(4, -1)
+                held.append((*np.frombuffer(distinct, np.uint64)[own[:3]], row + own[3].astype(np.int64),
+                             np.unpackbits(np.frombuffer(training, np.uint8))[own[3]]))
+        if not held:
+            return
+        word, last, second, row, training = map(np.concatenate, zip(*held))
+        held.clear()
+        # Only some positions after a hot word are here; its counts come added up.
+        size = len(word)
+        after, following, n = map(np.concatenate, zip(*given))
+        n = np.concatenate([np.where(np.isin(last, hot), 0, training), n])
+        both = np.concatenate([word, following.view(np.uint64)])
+        at = np.minimum(np.searchsorted(keys, both), len(keys) - 1)
+        known = keys[at] == both
+        # States are judged with the highest probability that a word which is not common can have.
+        root = (np.where(known, counts[at], least) + 0.5) / 10 ** below
+        fixed, free = _judge(np.concatenate([last, after.view(np.uint64)]), both, n,
+                             np.zeros(len(n)), np.ones(len(n)), root)
+        known, root, seen = known[:size], root[:size], counts[at[:size]] > 0
+        fixed, free = _judge(mix(last, 5) + mix(second, 6), word, training, fixed[:size], free[:size], root)
+        rows, at = np.unique(row[known], return_inverse=True)
+        yield _rows(types, len(rows), {
+            "_row": rows, "_key": rows, "n_known": np.bincount(at, seen[known], len(rows)).astype(np.int64),
+            "base_score": np.bincount(at, np.log10(root[known]), len(rows)),
+            "score": np.bincount(at, np.log10((fixed + free * root)[known]), len(rows))})
+        yield _rows(types, int((~known).sum()), {"_row": row[~known], "_key": word[~known].view(np.int64),
+                                                 "_fixed": fixed[~known], "_free": free[~known]})
+
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields if f.name in kept)
     source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col("text").cast("string").alias("text"))
-    texts = stage(source.mapInArrow(read, fields + "_row long, n_tokens long, n_known long, base_score double, "
-                                    "_rare array<long>, _state array<long>, _next array<long>, _root array<float>"),
-                  "texts")
-    rare_words = _by_key(words.where(F.col("n") < least))
-    by_root = (texts.select("_row", F.explode("_rare").alias("key")).join(rare_words, "key")
-               .groupBy("_row").agg(F.sum(F.log10(F.col("count") + 0.5) - below).alias("base"),
-                                    F.count(F.when(F.col("count") > 0, 1)).alias("known"), F.lit(0.0).alias("gain")))
-    positions = (texts.select("_row", "training", F.explode(F.arrays_zip("_state", "_next", "_root")).alias("p"))
-                 .select("_row", F.col("training").cast("int").alias("training"), "p.*"))
-    by_state = (_gains(positions, rare_words, below, log10(least + 0.5) - below)
-                .groupBy("_row").agg(F.lit(0.0).alias("base"), F.lit(0).alias("known"), F.sum("gain").alias("gain")))
-    added = (by_root.unionByName(by_state).groupBy("_row")
-             .agg(F.sum("base").alias("_base"), F.sum("known").alias("_known"), F.sum("gain").alias("_gain")))
-    base = F.col("base_score") + F.coalesce("_base", F.lit(0.0))
-    return (texts.drop("_rare", "_state", "_next", "_root").join(added, "_row", "left")
-            .select(*[F.col(f"`{c}`") for c in kept], "n_tokens",
-                    (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-                    F.lit(train_tokens).cast("long").alias("train_tokens"),
-                    base.alias("base_score"), (base + F.coalesce("_gain", F.lit(0.0))).alias("score")))
-
-
-def _gains(positions: DataFrame, rare_words: DataFrame, below: float, rare_root: float) -> DataFrame:
-    """What kept states add to the root's log10 probability, per position.
-
-    With n training occurrences of a state, c of them before the word, its
-    probability is (c + ROOT_WEIGHT * root) / (n + ROOT_WEIGHT).  A state's gain
-    over the root is judged with the highest probability a rare word can have.
-    """
-    pair, state = Window.partitionBy("_state", "_next"), Window.partitionBy("_state")
-    root = F.when(F.isnan("_root"), rare_root).otherwise(F.col("_root"))
-    seen = (positions.withColumn("c", F.sum("training").over(pair)).withColumn("n", F.sum("training").over(state))
-            .where("n > 1")
-            .withColumn("bits", F.sum(F.when(F.col("training") > 0, (F.log10(F.col("c") / F.col("n")) - root)
-                                             / log10(2))).over(state))
-            .where(F.col("bits") >= LEAST_GAIN * 1.0))
-    left = F.log10(ROOT_WEIGHT / (F.col("n") + ROOT_WEIGHT))
-    known = seen.where("c = 0 or not isnan(_root)")
-    gain = F.log10((F.col("c") + ROOT_WEIGHT * F.pow(F.lit(10.0), "_root")) / (F.col("n") + ROOT_WEIGHT)) - F.col("_root")
-    joined = (seen.where("c > 0 and isnan(_root)").join(rare_words, F.col("_next") == F.col("key"))
-              .withColumn("_root", F.log10(F.col("count") + 0.5) - below))
-    return (known.select("_row", F.when(F.col("c") == 0, left).otherwise(gain).alias("gain"))
-            .unionByName(joined.select("_row", gain.alias("gain"))))
+    positions = source.mapInArrow(read, fields + _ddl(READ))
+    if len(hot):
+        first = _first_task(hot, parts).astype(np.int64)
+        places = [(int(h), int((f + k) % parts)) for h, f, t in zip(hot.view(np.int64), first, tasks) for k in range(t)]
+        places = docs.sparkSession.createDataFrame(places, "_last long, _part long")
+        positions = positions.unionByName(_count_next(docs, hot).join(F.broadcast(places), "_last"), allowMissingColumns=True)
+    found = (positions.repartitionById(parts, F.col("_part").cast("int")).mapInArrow(score, fields + _ddl(SCORED))
+             .join(_by_key(words.where(F.col("n") < least)).hint("shuffle_hash"), F.col("_key") == F.col("key"), "left"))
+    # Words that are not common get the root's probability only here.
+    rare, count = F.col("_fixed").isNotNull(), F.coalesce("count", F.lit(0))
+    root = (count + 0.5) / 10 ** below
+    return (found.groupBy("_row")
+            .agg(*[F.first(f"`{c}`", ignorenulls=True).alias(c) for c in kept], F.max("n_tokens").alias("n_tokens"),
+                 F.sum(F.when(rare, (count > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
+                 F.lit(train_tokens).cast("long").alias("train_tokens"),
+                 F.sum(F.when(rare, F.log10(root)).otherwise(F.col("base_score"))).alias("base_score"),
+                 F.sum(F.when(rare, F.log10(F.col("_fixed") + F.col("_free") * root)).otherwise(F.col("score"))).alias("score"))
+            .drop("_row"))
 
 
 def _by_key(words: DataFrame) -> DataFrame:

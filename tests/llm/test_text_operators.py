@@ -174,3 +174,39 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert rows["b"]["errors"] == ["x is not string"] and rows["c"]["errors"] == ["not a JSON object"]
     assert rows["p"]["errors"] == ["unknown tool"] and rows["q"]["errors"] == ["unexpected z"]
     assert rows["z"]["errors"] == ["no call"]
+
+
+def test_scores_use_the_longest_context_kept(spark):
+    # Few words, so nearly all are common; one is half of all, and what follows it depends on the word before it.
+    rng = np.random.default_rng(5)
+    texts = []
+    for _ in range(300):
+        texts.append(" ".join(f"a{x} the b{(x + 1) % 4} the" for x in rng.integers(0, 4, 20)))
+    texts += ["a1 the b2 once", "the a1 once the", None]
+    rows = [(i, t, i % 5 > 0) for i, t in enumerate(texts)]
+    got = {r["id"]: r for r in suffix_tree_lm.score_texts(
+        spark.createDataFrame(rows, "id long, text string, training boolean").repartition(3)).collect()}
+
+    def read(text):
+        words = ["", "", *(text or "").split(), ""]
+        return [(words[i], (words[i - 1],), (words[i - 1], words[i - 2])) for i in range(2, len(words))]
+    root, after = {}, {}
+    for _, text, _ in filter(lambda r: r[2], rows):
+        for word, *states in read(text):
+            root[word] = root.get(word, 0) + 1
+            for s in states:
+                after.setdefault(s, {}).setdefault(word, 0)
+                after[s][word] += 1
+    below = sum(root.values()) + 0.5 * (len(root) + 1)
+
+    def chance(word, state, rare=None):  # ``rare`` stands for the count of a word that is not common
+        if not state:
+            return (rare if rare and word == "once" else root.get(word, 0) + 0.5) / below
+        seen, shorter = after.get(state, {}), state[:-1]
+        n, d = sum(seen.values()), len(seen)
+        own = lambda w, r=None: (seen.get(w, 0) + d * chance(w, shorter, r)) / (n + d)
+        kept = n > 1 and sum(c * np.log2(own(w, 50.5) / chance(w, shorter, 50.5)) for w, c in seen.items()) >= 16
+        return own(word, rare) if kept else chance(word, shorter, rare)
+    for i, text, _ in [*rows[:20], *rows[-3:]]:
+        assert got[i]["score"] == pytest.approx(sum(np.log10(chance(w, s)) for w, _, s in read(text)))
+    assert sum(got[i]["score"] for i in range(0, 300, 5)) > 0.7 * sum(got[i]["base_score"] for i in range(0, 300, 5))
