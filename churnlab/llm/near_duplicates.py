@@ -3,7 +3,9 @@
 Documents are runs of five words, each labelled with its occurrence number.  A
 sketch takes the two lowest runs under several hash orders and keeps them in
 text order, so that it agrees for texts at a small edit distance.  Documents with
-an equal sketch value are candidates; an alignment of their runs decides.
+an equal sketch value are candidates; an alignment of their runs decides.  Only
+pairs that are linked already, or whose counts of runs differ too much to align,
+are spared it.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.components import components
@@ -24,8 +26,10 @@ RUN = 5
 SIMILARITY = 0.8
 # Values per sketch.  Texts at the threshold agree in each with probability 0.8 * 0.8, so 12 miss 5 in a million.
 VALUES = 12
-# Rounds of comparison, each with other centres.
+# Rounds of comparison with one centre per value, which link most texts before the rest are compared in pairs.
 ROUNDS = 4
+# Runs are counted in this many bins, to rule out pairs without their texts.
+BINS = 64
 # Bits of the filter that tells which texts are candidates; its size does not depend on the data.
 FILTER_BITS = 1 << 24
 
@@ -55,19 +59,19 @@ def labelled_runs(words: Words, run: int = RUN) -> tuple[np.ndarray, np.ndarray]
     return mix(value + number.astype(np.uint64), 77), offsets
 
 
-def sketch(texts: pa.Array, values: int = VALUES) -> list[np.ndarray]:
-    """Order MinHash values of each text; none for a text without words."""
-    runs, offsets = labelled_runs(split_words(texts))
-    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+def sketch(runs: np.ndarray, offsets: np.ndarray, values: int = VALUES) -> list[np.ndarray]:
+    """Order MinHash values of each text from its runs; none for a text without words."""
+    n_texts = len(offsets) - 1
+    text = np.repeat(np.arange(n_texts), np.diff(offsets))
     highest = np.uint64(0xFFFFFFFFFFFFFFFF)
-    out = np.zeros((len(texts), values), np.uint64)
+    out = np.zeros((n_texts, values), np.uint64)
     for v in range(values):
         order = mix(runs, 100 + v)
         first = reduce_per_text(np.minimum, order, offsets, highest)
         is_first = order == first[text]
         rest = np.where(is_first, highest, order)
         second = reduce_per_text(np.minimum, rest, offsets, highest)
-        place = np.full((2, len(texts)), len(runs))
+        place = np.full((2, n_texts), len(runs))
         place[0, text[is_first]] = np.flatnonzero(is_first)
         is_second = rest == second[text]
         place[1, text[is_second]] = np.flatnonzero(is_second)
@@ -76,6 +80,34 @@ def sketch(texts: pa.Array, values: int = VALUES) -> list[np.ndarray]:
     return [row.view(np.int64) if n else row[:0].view(np.int64) for row, n in zip(out, np.diff(offsets))]
 
 
+def run_counts(runs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many runs of each text fall into each bin, at most 255."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    bins = (mix(runs, 99) % np.uint64(BINS)).astype(np.int64)
+    return np.bincount(text * BINS + bins, minlength=(len(offsets) - 1) * BINS).clip(max=255).astype(np.uint8).reshape(-1, BINS)
+
+
+def possible_pairs(group: pa.Table) -> pa.Table:
+    """Pairs of different components in a group of candidates that may align, and how much their counts differ.
+
+    Texts that align differ in at most a ninth of their runs (at 0.8), and their
+    counts cannot differ in more, so no pair is lost.
+    """
+    nodes, components_, size = (group.column(c).to_numpy() for c in ("node", "component", "size"))
+    counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+    order = np.argsort(size, kind="stable")
+    nodes, components_, size, counts = nodes[order], components_[order], size[order], counts[order]
+    ends = np.searchsorted(size, size / SIMILARITY + 1e-6, side="right")
+    found = [np.zeros((3, 0), np.int64)]
+    for i, end in enumerate(ends):
+        other = i + 1 + np.flatnonzero(components_[i + 1:end] != components_[i])
+        apart = np.abs(counts[other] - counts[i]).sum(axis=1)
+        near = apart <= (size[other] + size[i]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+        b = nodes[other[near]]
+        found.append(np.array([np.minimum(b, nodes[i]), np.maximum(b, nodes[i]), apart[near]]))
+    return pa.table(dict(zip(("a", "b", "apart"), np.concatenate(found, axis=1))))
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Runs that align in both texts over all runs of either; 0 if below ``least``.
 
@@ -161,18 +193,22 @@ def classes(docs: DataFrame) -> DataFrame:
 
     The class id is the least document id among all exact and near copies.
     Texts with an equal sketch value are compared with one of them, the centre.
-    Further rounds compare those with several equal values, which are more alike,
-    so that texts also find each other in a family of more distant versions.
+    Further rounds compare those with several equal values, which are more alike.
+    All pairs with an equal value that are still apart are compared after that.
     """
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            runs, offsets = labelled_runs(split_words(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("node"),
-                 pa.array(sketch(batch.column("text")), pa.list_(pa.int64()))], names=["doc_id", "node", "sketch"])
+                [batch.column("doc_id"), batch.column("node"), pa.array(sketch(runs, offsets), pa.list_(pa.int64())),
+                 pa.array(np.diff(offsets)), pa.array([c.tobytes() for c in run_counts(runs, offsets)], pa.binary())],
+                names=["doc_id", "node", "sketch", "size", "counts"])
 
     source = docs.select(F.col("doc_id").cast("long"), _node(F.col("text")).alias("node"), F.col("text").cast("string"))
-    rows = stage(source.mapInArrow(sketched, "doc_id long, node long, sketch array<long>"), "sketches")
-    sketches = rows.where(F.size("sketch") > 0).groupBy("node").agg(F.min("sketch").alias("sketch"))
+    rows = stage(source.mapInArrow(sketched, "doc_id long, node long, sketch array<long>, size long, counts binary"),
+                 "sketches")
+    sketches = rows.where(F.size("sketch") > 0).groupBy("node").agg(
+        F.min(F.struct("sketch", "size", "counts")).alias("s")).select("node", "s.*")
     named = stage(sketches.withColumn("component", F.col("node")), "named")
     texts = None
     for turn in range(ROUNDS):
@@ -183,17 +219,45 @@ def classes(docs: DataFrame) -> DataFrame:
         pairs = stage(members.join(centres, "key").where("component != of_a")
                       .select("a", F.col("node").alias("b"), "of_a", F.col("component").alias("of_b")).distinct(), "pairs")
         if pairs.isEmpty():
-            break
+            continue
         if texts is None:  # later rounds compare texts that share a value in the first
             texts = _candidate_texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")))
         links = _alike(pairs, texts).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
         named = stage(_renamed(named, components(links)), "named")
+    if texts is not None:
+        named = _link_rest(named, texts)
     named = rows.select("doc_id", "node").join(named.select("node", "component"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return named.join(least, "component").select("doc_id", "node", "class_id")
 
 
+def _link_rest(named: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare texts with an equal sketch value until each pair is in one component or ruled out.
+
+    Of the pairs between two components the most alike come first, since one link
+    settles all of them; each round takes more.
+    """
+    members = named.select("node", "component", "size", "counts", F.explode(_keys(0)).alias("key"))
+    apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    left = stage(members.join(apart.select("key"), "key").groupBy("key")
+                 .applyInArrow(possible_pairs, "a long, b long, apart long").distinct(), "left")
+    most = 1
+    while True:
+        of = named.select("node", "component")
+        both = (left.join(of.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a")
+                .join(of.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b").where("of_a != of_b"))
+        between = Window.partitionBy(F.least("of_a", "of_b"), F.greatest("of_a", "of_b")).orderBy("apart", "a", "b")
+        ranked = stage(both.withColumn("place", F.row_number().over(between)), "ranked")
+        if ranked.isEmpty():
+            return named
+        links = _alike(ranked.where(F.col("place") <= most), texts).select(
+            F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
+        named = stage(_renamed(named, components(links)), "named")
+        left = ranked.where(F.col("place") > most).select("a", "b", "apart")
+        most *= 8
+
+
 def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
     """Rows with the component that theirs has become part of, if any."""
     into = merged.select(F.col("node").alias("component"), F.col("component").alias("_into"))

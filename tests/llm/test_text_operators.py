@@ -41,6 +41,27 @@ def test_near_copies_share_a_class_and_one_stays(docs):
     assert near_duplicates.classes(docs.limit(0)).count() == 0
 
 
+def test_distant_versions_find_each_other(spark):
+    # Made-up families: versions differ from the first text in one or two places, each pair of them in others.
+    rng = np.random.default_rng(8)
+    texts = []
+    for family in range(12):
+        first = [f"w{x}" for x in rng.integers(0, 10**6, 100)]
+        for version in range(25):
+            own = list(first)
+            for at in rng.integers(0, 100, rng.integers(1, 5)):
+                own[at] = f"v{rng.integers(0, 10**6)}"
+            texts.append(" ".join(own))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    runs, offsets = near_duplicates.labelled_runs(near_duplicates.split_words(pa.array(texts)))
+    cut = [runs[a:b] for a, b in zip(offsets, offsets[1:])]
+    for i in range(len(texts)):
+        for j in range(i - i % 25, i):
+            if near_duplicates.aligned_share(cut[i], cut[j]):
+                assert found[i] == found[j]
+
+
 def test_alignment_needs_order():
     a = np.arange(100, dtype=np.uint64)
     assert near_duplicates.aligned_share(a, a) == 1
