@@ -8,6 +8,8 @@ from functools import lru_cache
 import tiktoken
 
 END_OF_DOCUMENT = 0
+# Strings that are one token each, numbered after the ranks.
+ADDED = ("<|endoftext|>",)
 # How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -16,9 +18,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     """The encoding of a rank file's content (base64 bytes and rank per line); built once per process."""
     merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges,
+                             special_tokens={token: len(merges) + i for i, token in enumerate(ADDED)})
 
 
 def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    """Token ids of a text; strings of special tokens are ordinary text."""
-    return encoding.encode_ordinary(text)
+    """Token ids of a text; strings of added tokens are those tokens."""
+    return encoding.encode(text, allowed_special="all")

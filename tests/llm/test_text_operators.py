@@ -180,6 +180,17 @@ def test_packing_keeps_every_token(docs):
         assert sum(n for _, n in parts) <= 1024
 
 
+def test_added_tokens_in_a_text_are_one_id_each():
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    with open(f"{folder}/{packing.VOCABULARY}", "rb") as file:
+        encoding = packing.load_encoding(file.read())
+    for text in ("one <|endoftext|> two", "<|endoftext|><|endoftext|>\n", "a  <|endoftext|>b <|endoftext"):
+        ids = packing.encode(encoding, text)
+        assert ids == plain.encode(text, add_special_tokens=False).ids and 50256 in ids
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: a chain, a cycle, bad arguments and a lost result.
     calls = spark.createDataFrame(
