@@ -16,11 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm.words import hash_words, mix, slices, split_words
+from churnlab.llm.words import Words, hash_words, mix, reduce_per_text, slices, split_words
 
 # Share of documents that a term of the lexicon is in.  Documents have some hundred terms
 # on average, so at most (terms per document / RAREST) terms can be in the lexicon, at any size.
 RAREST, COMMONEST = 1e-4, 0.05
+# A text with fewer terms of the lexicon is taken by all its terms.
+FEWEST = 8
+# Texts with two equal keys out of KEYS are copies, if at least this share of documents has each key.
+KEYS, LARGE = 5, 1e-3
 # The lexicon is dealt at random into this many subsets, of which the first SUBSETS give hashes;
 # several ways to deal, so that short and long documents both find a fitting one.
 DEALS = (32, 128, 512)
@@ -31,18 +35,52 @@ ENOUGH = 8
 HELD = 1_000_000
 
 
-def document_frequencies(docs: DataFrame) -> DataFrame:
-    """``term`` (hash of a lower-case word) and the number of documents it is in.
+def _copy_keys(words: Words) -> np.ndarray:
+    """Least hashes of each text's runs of three words under several orders; near copies share most."""
+    hashes = hash_words(words.distinct)[words.codes]
+    end = np.repeat(words.offsets[1:], np.diff(words.offsets))
+    at = np.arange(len(hashes))
+    runs = mix(hashes, 1)
+    for j in (1, 2):
+        inside = at + j < end
+        runs[inside] = mix(runs[inside] + hashes[(at + j)[inside]], j + 1)
+    return np.stack([reduce_per_text(np.minimum, mix(runs, 10 + k), words.offsets, 0) for k in range(KEYS)], axis=1)
+
+
+def large_groups(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of large groups of copies, at most KEYS / LARGE of them, and their numbers of documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keys, size = np.unique(_copy_keys(split_words(batch.column(0))), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(size)], names=["key", "docs"])
+
+    found = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "key long, docs long")
+             .groupBy("key").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= max(LARGE * n, 2)).toPandas())
+    keys = found["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], found["docs"].to_numpy(np.int64)[order]
+
+
+def document_frequencies(docs: DataFrame, groups: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``term`` (hash of a lower-case word), the documents it is in, and ``spread``: these with a large group as one.
 
     Each task adds up its own texts before anything is shuffled.
     """
+    keys, sizes = groups
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in slices(batches):
             words = split_words(batch.column(0))
+            weight = np.ones(batch.num_rows)
+            if len(keys):
+                own = _copy_keys(words)
+                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                weight = 1 / np.sort(np.where(keys[at] == own, sizes[at], 1), axis=1)[:, -2]
             text = np.repeat(np.arange(batch.num_rows), np.diff(words.offsets))
-            once = np.unique(words.codes.astype(np.int64) * batch.num_rows + text) // max(batch.num_rows, 1)
-            held.append((hash_words(words.distinct), np.bincount(once, minlength=len(words.distinct))))
+            term, text = np.divmod(np.unique(words.codes.astype(np.int64) * batch.num_rows + text), batch.num_rows)
+            held.append((hash_words(words.distinct), np.bincount(term, minlength=len(words.distinct)),
+                         np.bincount(term, weight[text], len(words.distinct))))
             size += len(words.distinct)
             if size >= HELD:
                 yield _added(held)
@@ -50,27 +88,33 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
         if held:
             yield _added(held)
 
-    return (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "term long, docs long")
-            .groupBy("term").agg(F.sum("docs").alias("docs")))
+    return (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "term long, docs long, spread double")
+            .groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("spread").alias("spread")))
 
 
-def _added(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _added(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     terms, at = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
-    total = np.bincount(at, np.concatenate([h[1] for h in held]), len(terms)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(total)], names=["term", "docs"])
+    docs, spread = (np.bincount(at, np.concatenate([h[k] for h in held]), len(terms)) for k in (1, 2))
+    return pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(docs.astype(np.int64)), pa.array(spread)],
+                                      names=["term", "docs", "spread"])
 
 
 def lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = COMMONEST) -> np.ndarray:
-    """Sorted hashes of the terms whose share of documents lies in the band."""
+    """Sorted hashes of the terms whose share of documents lies in the band.
+
+    A large group of copies counts as one document at the upper end, so that it
+    does not make its own terms too common.
+    """
     n = docs.count()
-    inside = document_frequencies(docs).where(F.col("docs").between(rarest * n, max(commonest * n, 1.0)))
+    inside = document_frequencies(docs, large_groups(docs, n)).where(
+        (F.col("docs") >= rarest * n) & (F.col("spread") <= max(commonest * n, 1.0) + 1e-6))
     return np.sort(inside.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64))
 
 
 def fingerprints(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
     """One row of hashes per text, 0 where a subset shares no term with it.
 
-    A text without a term of the lexicon is taken by all its terms.
+    A text with few terms of the lexicon is taken by all its terms.
     """
     words = split_words(texts)
     hashes = hash_words(words.distinct)
@@ -78,8 +122,8 @@ def fingerprints(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
     inside = terms[at] == hashes if len(terms) else np.zeros(len(hashes), bool)
     text = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
     keep = inside[words.codes]
-    bare = np.bincount(text[keep], minlength=len(texts)) == 0
-    keep |= bare[text]
+    found = np.unique(text[keep] * max(len(hashes), 1) + words.codes[keep]) // max(len(hashes), 1)
+    keep |= (np.bincount(found, minlength=len(texts)) < FEWEST)[text]
     pair = np.unique(text[keep] * max(len(hashes), 1) + words.codes[keep])
     text, term = np.divmod(pair, max(len(hashes), 1))
     out = np.zeros(len(texts) * len(DEALS) * SUBSETS, np.uint64)

@@ -123,6 +123,20 @@ def test_fingerprints_follow_the_next_document(docs):
     assert fingerprints.compare_edited(docs.limit(0), np.zeros(0, np.uint64), 2).count() == 0
 
 
+def test_copies_in_a_large_group_stay_alike(spark):
+    # Made-up documents: a third are versions of one text, each with one word changed.
+    rng = np.random.default_rng(4)
+    first = [f"g{i}" for i in range(100)]
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 4000, 60)) for _ in range(200)]
+    for i in range(100):
+        texts.append(" ".join([*first[:i], f"w{rng.integers(0, 4000)}", *first[i + 1:]]))
+    terms = fingerprints.lexicon(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert np.isin(fingerprints.hash_words(pa.array(first)), terms).all()
+    for own in (terms, np.sort(fingerprints.hash_words(pa.array([f"w{x}" for x in range(4000)])))):
+        prints = fingerprints.fingerprints(pa.array([" ".join(first), *texts[200:]]), own)
+        assert (fingerprints.likeness(np.repeat(prints[:1], 100, axis=0), prints[1:]) > 0.7).all()
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 4) / 8]) for i in range(90)]
