@@ -3,7 +3,8 @@
 Every source gets a target number of words.  Each of its documents is taken as
 many whole times as the target asks for; the rest of the target is a sample.
 For the sample, documents are ranked by random odds over inclusion odds, and the
-first ones are taken until their words come nearest to the rest.
+first ones are taken until their words come nearest to the rest.  Inclusion odds
+are equal within a source, so there this is a random order of equal probability.
 """
 
 from __future__ import annotations
