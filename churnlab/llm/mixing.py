@@ -113,8 +113,9 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every document repeated as often as its source's target asks for."""
     plan = plan_mix(document_sizes(docs))
-    mixed = with_copies(docs, plan).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    # Whole documents travel as one column, so that none of theirs is replaced.
+    mixed = with_copies(docs.select("doc_id", "source", F.struct("*").alias("document")), plan).where("copies > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The groups (``of_a``, ``of_b``) of those pairs whose texts align."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for large in batches:
-            for batch in slices(iter([large]), "text_b"):
+            for batch in slices(iter([large]), "text_a", "text_b"):
                 half = batch.num_rows
                 both = pa.concat_arrays([batch.column("text_a"), batch.column("text_b")])
                 runs, offsets = labelled_runs(split_words(both))
@@ -271,14 +271,15 @@ def keep_first(docs: DataFrame) -> DataFrame:
     first = named.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(
         F.min("node").alias("node"), F.count("*").alias("n"))
     first = stage(first, "first")
-    keyed = docs.withColumn("_node", _node(F.col("text")))
-    same = F.col("d.doc_id").cast("long").eqNullSafe(F.col("f.class_id")) & (F.col("d._node") == F.col("f.node"))
-    kept = keyed.alias("d").join(first.where("n = 1").alias("f"), same, "left_semi").drop("_node")
-    if first.where("n > 1").isEmpty():
-        return kept
-    # Rows that share id and class: one of them stays.
-    again = keyed.alias("d").join(first.where("n > 1").alias("f"), same, "left_semi")
-    return kept.unionByName(again.dropDuplicates(["doc_id", "_node"]).drop("_node"))
+    # Whole documents travel as one column, so that none of theirs is taken for a helper here.
+    keyed = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"),
+                        _node(F.col("text")).alias("node")).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("f.class_id")) & (F.col("d.node") == F.col("f.node"))
+    kept = keyed.join(first.where("n = 1").alias("f"), same, "left_semi")
+    if not first.where("n > 1").isEmpty():  # rows that share id and class: one of them stays
+        again = keyed.join(first.where("n > 1").alias("f"), same, "left_semi")
+        kept = kept.unionByName(again.dropDuplicates(["doc_id", "node"]))
+    return kept.select("document.*")
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

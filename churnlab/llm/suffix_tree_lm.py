@@ -148,9 +148,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns the columns of ``docs`` but the text, and: n_tokens (words and one
     end), n_known (those found in training), train_tokens, base_score (log10
-    probability by the root alone) and score (by the whole tree).
+    probability by the root alone) and score (by the whole tree).  They replace
+    columns of the same names.
     """
-    kept = [c for c in docs.columns if c.lower() != "text"]
+    added = ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    kept = [c for c in docs.columns if c.lower() not in added]
     words = stage(count_words(docs), "words")
     total = words.agg(F.sum("n").alias("n"), F.sum("training").alias("training"),
                       F.count(F.when(F.col("training") > 0, 1)).alias("distinct")).first()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import tiktoken
@@ -22,6 +23,21 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
                              special_tokens={token: len(merges) + i for i, token in enumerate(ADDED)})
 
 
+# Very long white space, on which the encoding's own search gives up.
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
 def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
     """Token ids of a text; strings of added tokens are those tokens."""
-    return encoding.encode(text, allowed_special="all")
+    try:
+        return encoding.encode(text, allowed_special="all")
+    except ValueError:
+        ids, done = [], 0
+        for run in BLANKS.finditer(text):
+            # White space leaves its last character to the word after it.
+            last = run.end() == len(text) or text.startswith(ADDED, run.end())
+            end = run.end() if last else run.end() - 1
+            ids += encoding.encode(text[done:run.start()], allowed_special="all")
+            ids += encoding._encode_single_piece(text[run.start():end])
+            done = end
+        return ids + encoding.encode(text[done:], allowed_special="all")

@@ -88,13 +88,13 @@ def word_bytes(distinct: pa.Array, before: bytes, after: bytes) -> tuple[np.ndar
     return data, offsets.astype(np.int64)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
-           limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text at most."""
+def slices(batches: Iterator[pa.RecordBatch], *texts: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``limit`` bytes at most in the columns ``texts`` ("text" if none is named)."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
+        size = sum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+                   for text in texts or ("text",))
         part = np.cumsum(size, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
