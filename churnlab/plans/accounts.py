@@ -45,6 +45,17 @@ SELECT {', '.join(ACCOUNT_COLUMNS)} FROM (
 """
 
 
+def land_csv_extracts(spark: SparkSession, landing: str, job: str) -> DataFrame:
+    """Load the CSV extracts under ``landing`` into the raw table kept in ``job``, each landed line once.
+
+    Text arrives as exported, with outer blanks, quotes and line breaks; fields
+    that mean a missing value are null.  Only extracts that an earlier call did
+    not load are read, and one that cannot be read is named by the error.
+    """
+    land_files(spark, landing, f"{job}/raw", f"{job}/checkpoint", ACCOUNT_SNAPSHOTS_SCHEMA, "csv")
+    return read_landed(spark, f"{job}/raw", ACCOUNT_SNAPSHOTS_SCHEMA)
+
+
 def current_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current table: the latest version of each customer key.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from churnlab.functions.text import customer_key
 from churnlab.operators import evaluate as ev
 from churnlab.operators.accounts import latest_by_key
+from churnlab.operators.metrics import clean_history
 from churnlab.plans._sql import ANALYSIS_CTE, key_expr
 from churnlab.plans.analysis import analysis, materialize
 from churnlab.session import kept_dir
@@ -153,27 +154,60 @@ FROM c JOIN auc USING (model, Contract)
 """
 
 
-def append_metrics_history(spark: SparkSession, evaluated: DataFrame, history: str) -> DataFrame:
-    """Append (run_id, model) rows not yet in ``history``; return the appended rows.
+HISTORY_SCHEMA = "origin string, run_id bigint, timestamp timestamp, model string, " + ", ".join(f"{m} double" for m in ev.METRICS)
 
-    The new rows are staged in the shared folder first, so the returned
-    DataFrame does not change once the history holds them.
+
+def metrics_history(spark: SparkSession, base_dir: str) -> str:
+    """Where backtests, training runs and imports all record their metrics."""
+    return f"{kept_dir(spark, 'metrics_history', base_dir)}/history"
+
+
+def read_metrics_history(spark: SparkSession, history: str) -> DataFrame:
+    """Every evaluation recorded so far; empty before the first."""
+    if not path_exists(spark, history):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history)
+
+
+def append_metrics_history(spark: SparkSession, evaluated: DataFrame, history: str, origin: str = "backtest") -> DataFrame:
+    """Append (run_id, model) rows that ``history`` does not hold from this origin yet; return the appended rows.
+
+    Equal run ids of different origins are different runs.  The new rows are
+    staged in the shared folder first, so the returned DataFrame does not change
+    once the history holds them.
     """
     rows = evaluated.select(
-        F.col("backtest_id").alias("run_id"), F.current_timestamp().alias("timestamp"), "model",
-        *ev.METRICS)
-    if path_exists(spark, history):
-        present = spark.read.parquet(history).select("run_id", "model")
-        rows = rows.join(present, ["run_id", "model"], "left_anti")
-    staged = materialize(rows, "metrics_append")
+        F.lit(origin).alias("origin"), F.col("backtest_id").cast("bigint").alias("run_id"),
+        F.current_timestamp().alias("timestamp"), "model", *ev.METRICS)
+    present = read_metrics_history(spark, history).where(F.col("origin") == origin).select("run_id", "model")
+    staged = materialize(rows.join(present, ["run_id", "model"], "left_anti").select(*rows.columns), "metrics_append")
     staged.write.mode("append").parquet(history)
-    return staged
+    return staged.drop("origin")
+
+
+def import_metrics_history(spark: SparkSession, earlier: DataFrame, history: str) -> None:
+    """Append rows of a cleaned earlier history (run_id, ts, model, metrics) that are not there in every column."""
+    rows = earlier.select(F.lit("import").alias("origin"), "run_id", F.col("ts").alias("timestamp"), "model", *ev.METRICS)
+    # A set difference takes nulls as equal.
+    new = materialize(rows.distinct().exceptAll(read_metrics_history(spark, history).where("origin = 'import'").distinct()),
+                      "metrics_import")
+    new.write.mode("append").parquet(history)
 
 
 def record_metrics_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Evaluate every backtest and append what is new to the kept metrics history."""
-    history = f"{kept_dir(spark, 'record_metrics_history', base_dir)}/history"
-    return append_metrics_history(spark, evaluate_backtests(spark, base_dir), history)
+    return append_metrics_history(spark, evaluate_backtests(spark, base_dir), metrics_history(spark, base_dir))
+
+
+def consolidate_metrics_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the earlier history and all backtests into the one metrics history, and return it.
+
+    Training runs log to the same table.  Doing it again adds and changes nothing.
+    """
+    history = metrics_history(spark, base_dir)
+    import_metrics_history(spark, clean_history(read_table(spark, base_dir, "model_metrics")), history)
+    append_metrics_history(spark, evaluate_backtests(spark, base_dir), history)
+    return read_metrics_history(spark, history).withColumnRenamed("timestamp", "ts")
 
 
 def backtest_calibration(spark: SparkSession, base_dir: str) -> DataFrame:

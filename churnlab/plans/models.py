@@ -8,6 +8,7 @@ iterations read a written table rather than recomputing the extract pipeline.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from churnlab.operators import evaluate as ev
 from churnlab.operators import models as mdl
 from churnlab.operators.split import stratified_split
 from churnlab.plans.analysis import CLEANED_CTE, analysis, fitted_analysis
-from churnlab.plans.backtests import append_metrics_history
+from churnlab.plans.backtests import append_metrics_history, metrics_history
 from churnlab.schemas import CUSTOMER_COLUMNS
 from churnlab.session import kept_dir
 from churnlab.sources.stage import stage
@@ -178,15 +179,17 @@ FROM ranked JOIN quota USING (label)
 """
 
 
-def _save(spark: SparkSession, base_dir: str, name: str, model, prep: Prepared) -> str:
-    """Save a model with its state; from then on it is the one that others load.
+def save_model(spark: SparkSession, base_dir: str, name: str, model, prep: Prepared, as_of: dt.datetime | None = None) -> str:
+    """Save a model with its state beside the earlier ones; from then on it is the one that others load.
 
     Every save has its own folder, so a reader never meets a half-written model.
+    ``as_of`` notes the instant whose records the model learned from.
     """
     job = kept_dir(spark, name, base_dir)
     path = f"{job}/models/{uuid.uuid4().hex}"
     mdl.save_with_state(model, path, prep.state_frames(spark))
-    (spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"))
+    (spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"),
+                           F.lit(as_of).cast("timestamp").alias("as_of"))
      .write.mode("append").parquet(f"{job}/saved"))
     return path
 
@@ -202,7 +205,7 @@ def saved_model(spark: SparkSession, base_dir: str, name: str) -> str | None:
 def _train_logistic(spark, base_dir):
     rows, prep = split_features(spark, base_dir)
     model = mdl.fit_logistic(rows.filter(F.col("split") == "train"), LOGISTIC_C)
-    return model, rows, _save(spark, base_dir, "logistic_regression", model, prep)
+    return model, rows, save_model(spark, base_dir, "logistic_regression", model, prep)
 
 
 def train_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,7 +239,7 @@ def _train_forest(spark, base_dir, rows=None, prep=None):
         rows, prep = split_features(spark, base_dir)
     model = mdl.fit_forest(rows.filter(F.col("split") == "train"), FOREST["trees"],
                            FOREST["depth"], FOREST["features_per_split"], SEED)
-    return model, rows, _save(spark, base_dir, "random_forest", model, prep)
+    return model, rows, save_model(spark, base_dir, "random_forest", model, prep)
 
 
 def train_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,9 +269,8 @@ def evaluate_models(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Data
 def evaluate_trained_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per model: test rows and five metrics; both rows are appended to the history."""
     _, report = evaluate_models(spark, base_dir)
-    history = f"{kept_dir(spark, 'metrics_history', base_dir)}/history"
     run_id = F.unix_millis(F.current_timestamp())
-    append_metrics_history(spark, report.withColumn("backtest_id", run_id), history)
+    append_metrics_history(spark, report.withColumn("backtest_id", run_id), metrics_history(spark, base_dir), "training")
     return report
 
 

@@ -22,7 +22,7 @@ from churnlab.operators import evaluate as ev
 from churnlab.operators import models as mdl
 from churnlab.plans import models as M
 from churnlab.plans.analysis import NUMERIC, NUMERIC_RAW, TEXT_COLUMNS
-from churnlab.plans.backtests import append_metrics_history
+from churnlab.plans.backtests import append_metrics_history, metrics_history
 from churnlab.schemas import ACCOUNT_SNAPSHOTS_SCHEMA, CUSTOMER_COLUMNS, METRIC_NAMES
 from churnlab.session import kept_dir, new_job_dir
 from churnlab.sources.landing import as_landing_glob
@@ -45,7 +45,7 @@ def _validated(spark: SparkSession, base_dir: str, run_dir: str) -> DataFrame:
     return spark.read.schema(validated.schema).parquet(f"{run_dir}/validated")
 
 
-def _train_and_evaluate(spark: SparkSession, base_dir: str, run_dir: str, run_id: int, history: str):
+def _train_and_evaluate(spark: SparkSession, base_dir: str, run_dir: str, run_id: int, history: str, origin: str):
     validated = _validated(spark, base_dir, run_dir)
     customers = validated.count()
     analysis_set = acc.analysis_set(validated)
@@ -62,25 +62,25 @@ def _train_and_evaluate(spark: SparkSession, base_dir: str, run_dir: str, run_id
                    "test_scores")
     report = stage(ev.classification_report(scored, ["model"], score="probability", digits=4),
                    "model_report")
-    append_metrics_history(spark, report.withColumn("backtest_id", F.lit(run_id)), history)
+    append_metrics_history(spark, report.withColumn("backtest_id", F.lit(run_id)), history, origin)
     return report, customers
 
 
 def run_once(spark: SparkSession, base_dir: str, run_dir: str, run_id: int | None = None,
-             history: str | None = None) -> DataFrame:
+             history: str | None = None, origin: str = "training") -> DataFrame:
     """One full run over the extracts under ``base_dir``: never raises.
 
     Returns one row per model (run record plus metrics) on success, or one
     failed row carrying the error.  The run record and its three run-level
     metric points are appended under ``run_dir``, the metrics to ``history`` (by
-    default in ``run_dir`` too), once per run id.  The id is the start time in
+    default in ``run_dir`` too), once per run id of an ``origin``.  The id is the start time in
     milliseconds if none is given.
     """
     started = time.time()
     run_id = int(started * 1000) if run_id is None else run_id
     try:
         report, customers = _train_and_evaluate(spark, base_dir, run_dir, run_id,
-                                                history or f"{run_dir}/metrics_history")
+                                                history or f"{run_dir}/metrics_history", origin)
         status, error = "success", None
     except Exception as exc:
         report, customers = None, 0
@@ -111,7 +111,7 @@ def run_once(spark: SparkSession, base_dir: str, run_dir: str, run_id: int | Non
 
 def train_and_evaluate_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """One scheduled run: ingest, validate, clean, encode, split, train, evaluate, record."""
-    return run_once(spark, base_dir, new_job_dir(spark, "train_and_evaluate_run"))
+    return run_once(spark, base_dir, new_job_dir(spark, "train_and_evaluate_run"), history=metrics_history(spark, base_dir))
 
 
 def explore(spark: SparkSession, analysis_set: DataFrame, out: str) -> DataFrame:
@@ -193,7 +193,8 @@ def dataset_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_on_landing(spark: SparkSession, landing: str, work: str,
-                       max_files_per_trigger: int = 1, processing_time: str | None = None):
+                       max_files_per_trigger: int = 1, processing_time: str | None = None,
+                       history: str | None = None):
     """Retrain every time new extract files land (one run per micro-batch).
 
     New files are appended to the raw table under ``work``; the run then
@@ -209,7 +210,7 @@ def refresh_on_landing(spark: SparkSession, landing: str, work: str,
         batch.write.mode("overwrite").parquet(f"{raw}/_batch={batch_id}")
         # A replay gets a folder of its own: its record replaces the first attempt's below.
         result = run_once(spark, raw_base, f"{work}/runs/{batch_id}/{uuid.uuid4().hex}", batch_id,
-                          f"{work}/metrics_history")
+                          history or f"{work}/metrics_history", "refresh")
         result.write.mode("overwrite").parquet(f"{work}/run_records/_batch={batch_id}")
 
     reader = (spark.readStream.schema(ACCOUNT_SNAPSHOTS_SCHEMA).format("parquet")
@@ -233,5 +234,6 @@ def read_refresh_runs(spark: SparkSession, work: str) -> DataFrame:
 def scheduled_snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the training job once per landed extract batch; return every run's record."""
     work = kept_dir(spark, "scheduled_snapshot_refresh", base_dir)
-    refresh_on_landing(spark, as_landing_glob(table_path(base_dir, "account_snapshots")), work)
+    refresh_on_landing(spark, as_landing_glob(table_path(base_dir, "account_snapshots")), work,
+                       history=metrics_history(spark, base_dir))
     return read_refresh_runs(spark, work)

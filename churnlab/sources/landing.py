@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from churnlab.operators.accounts import LINE_KEY
+from churnlab.sources.csv_files import CSV_OPTIONS, text_schema, typed
 
 
 def as_landing_glob(path: str) -> str:
@@ -25,21 +26,17 @@ def land_files(spark: SparkSession, landing: str, raw: str, checkpoint: str,
     """Append every not-yet-loaded file under ``landing`` to the Parquet table ``raw``.
 
     ``fmt`` is the landed file format (``parquet`` or ``csv``); files are read
-    with ``schema`` and never type-inferred.  Returns when all files present at
-    the start have been committed.
+    with ``schema`` and never type-inferred.  A CSV file that does not fit fails
+    the load with its name, and nothing of its batch is committed.  Returns when
+    all files present at the start have been committed.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
-    opts = dict(options or {})
-    if fmt == "csv":
-        # Keep exported text verbatim: no whitespace trimming, quotes escaped by doubling.
-        opts.setdefault("header", "true")
-        opts.setdefault("escape", '"')
-        opts.setdefault("ignoreLeadingWhiteSpace", "false")
-        opts.setdefault("ignoreTrailingWhiteSpace", "false")
-        opts.setdefault("mode", "PERMISSIVE")
+    csv = fmt == "csv"
+    opts = {**(CSV_OPTIONS if csv else {}), **(options or {})}
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    stream = reader.options(**opts).load(landing)
+    stream = spark.readStream.schema(text_schema(schema) if csv else schema).format(fmt).options(**opts).load(landing)
+    if csv:
+        stream = typed(stream, schema)
     query = (stream.writeStream.format("parquet")
              .option("path", raw)
              .option("checkpointLocation", checkpoint)
@@ -51,26 +48,3 @@ def land_files(spark: SparkSession, landing: str, raw: str, checkpoint: str,
 def read_landed(spark: SparkSession, raw: str, schema: StructType) -> DataFrame:
     """The raw table with each landed line once (copies of a line are identical)."""
     return spark.read.schema(schema).parquet(raw).dropDuplicates(LINE_KEY)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header, keeping leading and trailing spaces."""
-    (df.write.mode("overwrite")
-     .option("header", "true").option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType,
-             null_tokens: tuple[str, ...] = ()) -> DataFrame:
-    """Read CSV with an explicit schema; ``null_tokens`` are extra texts read as missing."""
-    df = (spark.read.schema(schema).option("header", "true").option("escape", '"')
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(path))
-    if null_tokens:
-        from pyspark.sql import functions as F
-        string_cols = [f.name for f in schema.fields if f.dataType.simpleString() == "string"]
-        df = df.select(*[
-            (F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) if c in string_cols else F.col(c))
-            for c in df.columns])
-    return df

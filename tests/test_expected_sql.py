@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from churnlab.plans import accounts, analysis, backtests, explore, feed, models, monitor
+from churnlab.plans import accounts, analysis, backtests, explore, feed, models, monitor, retraining
 from tests.oracle import assert_same
 
 JOBS = [
@@ -41,6 +41,7 @@ JOBS = [
     (feed, "late_records_report"), (feed, "customer_history_intervals"),
     (feed, "accounts_as_of"), (feed, "monthly_churn_flow"),
     (models, "encode_accounts"), (models, "assemble_features"), (models, "split_train_test"),
+    (retraining, "feature_drift_between_runs"),
 ]
 
 

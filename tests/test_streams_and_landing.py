@@ -6,6 +6,7 @@ order) in a fresh folder, so the stream sees many micro-batches.
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -18,8 +19,9 @@ from pyspark.sql.window import Window
 from churnlab.operators import accounts as acc
 from churnlab.operators import logs as ops
 from churnlab.operators import metrics as M
-from churnlab.schemas import ACCOUNT_SNAPSHOTS_SCHEMA
-from churnlab.sources.landing import land_files, read_csv, read_landed, write_csv
+from churnlab.schemas import ACCOUNT_SNAPSHOTS_SCHEMA, METRIC_POINTS_SCHEMA
+from churnlab.sources.csv_files import read_csv, write_csv
+from churnlab.sources.landing import land_files, read_landed
 from churnlab.sources.tables import read_table
 from churnlab.streaming import metric_rollup, run_status, snapshot_ingest
 from tests.oracle import spark_rows
@@ -68,6 +70,18 @@ def test_metric_rollup_stream_equals_batch_across_restarts(spark, data_root):
     _same(metric_rollup.read_rollup(spark, out), M.rollup(M.dedupe_points(points), 120))
 
 
+def test_a_point_sent_again_long_after_counts_once(spark):
+    # Made-up points: a host's clock runs two months ahead, and its first point is sent again 19 days later.
+    day = lambda n: dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=n)
+    rows = [(1, day(60), day(0)), (2, day(8), day(8)), (3, day(16), day(16)), (4, day(60), day(19))]
+    points = spark.createDataFrame([(i, ts, at, "h", "n", "accuracy", "m", None, 0.5) for i, ts, at in rows], METRIC_POINTS_SCHEMA)
+    for at_once in (4, 1):
+        landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="again-")
+        _cut(points, "point_id", landing, 4)
+        metric_rollup.run_rollup(spark, landing, f"{work}/out", f"{work}/ckpt", max_files_per_trigger=at_once)
+        _same(metric_rollup.read_rollup(spark, f"{work}/out"), M.rollup(M.dedupe_points(points), 120))
+
+
 def test_run_status_stream_counts_copies_once(spark, data_root):
     log = read_table(spark, f"{data_root}/sf0.001", "run_log")
     work = tempfile.mkdtemp(prefix="status-")
