@@ -25,8 +25,8 @@ LEAST_DOCUMENTS = 30
 PRIOR, WHOLE = 5, 10**9
 # Terms reported per source.
 TOP = 50
-# Text bytes sorted together, and counts compared together, in a task.
-SHARD_BYTES, TILE = 16 << 20, 1 << 21
+# Counts compared together in a task.
+TILE = 1 << 21
 
 # Letters A to Z in either case, and all bytes of other letters and signs beyond ASCII, are part of a word.
 IN_WORD = np.zeros(256, bool)
@@ -51,7 +51,9 @@ def word_pointers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     edges = edges[edges > 0]
     last[edges - 1] = inside[edges - 1]
     start = np.flatnonzero(first)
-    return LOWER[data], start, np.flatnonzero(last) + 1 - start, np.searchsorted(offsets, start, side="right") - 1
+    length = np.flatnonzero(last) + 1 - start
+    return LOWER[data], start, length.astype(np.int32), np.repeat(
+        np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(start, offsets)))
 
 
 def sort_pointers(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,8 +63,8 @@ def sort_pointers(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tu
     are still equal and go on are sorted by the next eight.
     """
     ahead = np.ndarray(len(data), ">u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
-    run = np.zeros(len(start), np.int64)
-    open_, depth, runs = np.arange(len(start)), 0, 0
+    run = np.zeros(len(start), np.int32)
+    open_, depth, runs = np.arange(len(start), dtype=np.int32), 0, 0
     while len(open_):
         left = length[open_] - depth
         at = np.minimum(start[open_] + depth, len(data) - 1)
@@ -73,7 +75,7 @@ def sort_pointers(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tu
         open_, key, old = open_[order], key[order], run[open_[order]]
         new = np.ones(len(open_), bool)
         new[1:] = (key[1:] != key[:-1]) | (old[1:] != old[:-1])
-        own = np.cumsum(new) - 1
+        own = np.cumsum(new, dtype=np.int32) - 1
         run[open_] = runs + own
         runs += own[-1] + 1
         several = np.bincount(own)[own] > 1
@@ -90,40 +92,34 @@ def cut_words(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Arr
     return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[at]))
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, its occurrences ``n`` and its documents ``docs``, added up per shard.
+def count_terms(docs: DataFrame, groups: dict[tuple[str, str], int]) -> DataFrame:
+    """``lang``, ``term``, ``group``, the term's occurrences ``n`` there and its documents ``docs``, added up per shard.
 
-    Every language and source of a shard also has a row with a null term.
+    ``groups`` numbers all pairs of a language and a source.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=SHARD_BYTES):
-            groups = pa.StructArray.from_arrays([batch.column(c) for c in ("lang", "source")], ["lang", "source"])
-            keys = pa.array([f"{len(g['lang'])} {g['lang']}{g['source']}" for g in groups.to_pylist()]).dictionary_encode()
-            group = keys.indices.to_numpy()
-            _, example = np.unique(group, return_index=True)
+        langs = pa.array(dict.fromkeys(lang for lang, _ in groups), pa.string())
+        code = {lang: i for i, lang in enumerate(langs.to_pylist())}
+        lang_of = np.array([code[lang] for lang, _ in groups])
+        for batch in slices(batches):
+            group = np.array([groups[g] for g in zip(*(batch.column(c).to_pylist() for c in ("lang", "source")))])
             # Documents of a group side by side, so that a run in their order shows its sources one by one.
             order = np.argsort(group, kind="stable")
             place = np.empty(len(order), np.int64)
             place[order] = np.arange(len(order))
             data, start, length, owner = word_pointers(batch.column("text"))
             run, one = sort_pointers(data, start, length)
+            terms = cut_words(data, start[one], length[one]).cast(pa.string())
             seen, n = np.unique(run * len(group) + place[owner], return_counts=True)
             run, owner = np.divmod(seen, len(group))
             group = group[order[owner]]
-            first = np.flatnonzero(np.diff(run * len(example) + group, prepend=-1))
-            ends = np.append(first[1:], len(run))
-            terms = cut_words(data, start[one], length[one]).cast(pa.string())
-            named = groups.take(pa.array(np.concatenate([example[group[first]], example])))
-            nulls = len(example)
+            first = np.flatnonzero(np.diff(run * len(groups) + group, prepend=-1))
             yield pa.RecordBatch.from_arrays([
-                named.field("lang"), named.field("source"),
-                pa.concat_arrays([terms.take(pa.array(run[first])), pa.nulls(nulls, pa.string())]),
-                pa.array(np.append(np.add.reduceat(n, first) if len(first) else n[:0], np.zeros(nulls, np.int64))),
-                pa.array(np.append(ends - first, np.zeros(nulls, np.int64)))],
-                names=["lang", "source", "term", "n", "docs"])
+                langs.take(pa.array(lang_of[group[first]])), terms.take(pa.array(run[first])), pa.array(group[first]),
+                pa.array(np.add.reduceat(n, first) if len(first) else n), pa.array(np.diff(first, append=len(run)))],
+                names=["lang", "term", "group", "n", "docs"])
 
-    texts = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    return docs.select(*texts).mapInArrow(count, "lang string, source string, term string, n long, docs long")
+    return docs.mapInArrow(count, "lang string, term string, group long, n long, docs long")
 
 
 def shares(count: np.ndarray, total: np.ndarray | int, terms: int) -> np.ndarray:
@@ -148,18 +144,18 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top
     Null texts, languages and sources count as empty.  Every row is a document.
     A source without terms has pairs, too.
     """
-    counted = stage(count_terms(docs).repartition("lang", "term").groupBy("lang", "term", "source")
-                    .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-                    .groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("by"))
-                    .where(F.col("term").isNull() | (F.col("docs") >= least_documents)), "terms")
-    terms = counted.where(F.col("term").isNotNull())
-    groups = counted.where(F.col("term").isNull()).select("lang", F.explode("by.source").alias("source"))
-    totals = terms.select("lang", F.explode("by").alias("g")).groupBy("lang", "g.source").agg(F.sum("g.n").alias("total"))
-    kept = {r["lang"]: r["n"] for r in terms.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     # One row per source of a language; the result has one for every two of them.
-    sources: dict[str, dict[str, int]] = {}
-    for r in groups.join(totals, ["lang", "source"], "left").orderBy("lang", "source").collect():
-        sources.setdefault(r["lang"], {})[r["source"]] = r["total"] or 0
+    groups = sorted(map(tuple, docs.select("lang", "source").distinct().collect()))
+    terms = stage(count_terms(docs, {g: i for i, g in enumerate(groups)})
+                  .repartition("lang", "term").groupBy("lang", "term", "group").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+                  .groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("group", "n")).alias("by"))
+                  .where(F.col("docs") >= least_documents), "terms")
+    totals = dict(terms.select(F.explode("by").alias("g")).groupBy("g.group").agg(F.sum("g.n")).collect())
+    kept = dict(terms.groupBy("lang").agg(F.count("*")).collect())
+    members: dict[str, list[int]] = {}
+    for i, (lang, _) in enumerate(groups):
+        members.setdefault(lang, []).append(i)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -167,13 +163,13 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top
             langs = batch.column("lang").dictionary_encode()
             for k, lang in enumerate(langs.dictionary.to_pylist()):
                 own = batch.filter(pa.array(langs.indices.to_numpy() == k))
-                names, total = list(sources[lang]), np.array(list(sources[lang].values()))
-                place = {name: i for i, name in enumerate(names)}
+                names = [groups[g][1] for g in members[lang]]
+                total = np.array([totals.get(g, 0) for g in members[lang]])
                 rows = max(TILE // len(names), 1)
                 for tile in (own.slice(a, rows) for a in range(0, own.num_rows, rows)):
                     by = tile.column("by")
                     term = np.repeat(np.arange(tile.num_rows), pc.list_value_length(by).to_numpy())
-                    at = np.array([place[s] for s in by.flatten().field("source").to_pylist()])
+                    at = by.flatten().field("group").to_numpy() - members[lang][0]
                     count = np.zeros((tile.num_rows, len(names)), np.int64)
                     count[term, at] = by.flatten().field("n").to_numpy()
                     p = shares(count, total, kept[lang])
@@ -185,15 +181,15 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top
                     yield _rows(lang, pa.array(names).take(pa.array(at)), "term",
                                 tile.column("term").take(pa.array(term)), excess[term, at])
         for lang, value in sums.items():
-            names, n = pa.array(list(sources[lang])), len(value)
+            names, n = pa.array([groups[g][1] for g in members[lang]]), len(value)
             a, b = np.nonzero(~np.eye(n, dtype=bool))
             yield _rows(lang, names.take(pa.array(a)), "pair", names.take(pa.array(b)), value[a, b])
 
     found = stage(terms.select("lang", "term", "by").mapInArrow(
         compare, "lang string, source string, part string, item string, value long"), "differences")
     # A language that keeps no term has pairs of value 0.
-    others = groups.select("lang", F.col("source").alias("item"))
-    pairs = (groups.join(others, "lang").where("source != item").select("lang", "source", F.lit("pair").alias("part"), "item",
+    named = docs.sparkSession.createDataFrame(groups, "lang string, source string")
+    pairs = (named.join(named.withColumnRenamed("source", "item"), "lang").where("source != item").select("lang", "source", F.lit("pair").alias("part"), "item",
                                                                         F.lit(0).cast("long").alias("value"))
              .unionByName(found.where("part = 'pair'")).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
