@@ -28,16 +28,20 @@ from pyspark.sql import functions as F
 from churnlab.llm.words import fold, hash_words, mix, slices, split_words
 from churnlab.sources.stage import stage
 
-# A common word has this share of all tokens (so there are at most 1 / COMMON) and this many occurrences.
-COMMON, COMMON_COUNT = 5e-7, 50
+# A common word has this share of all tokens, so there are at most 1 / COMMON.  Rarer ones count with
+# this share where contexts are judged, so that the same texts keep the same contexts at any size.
+COMMON = 5e-7
 # Bits by which a state must describe the words after it better than the shorter one does.
 LEAST_GAIN = 16.0
 # Distinct words held in a task before their counts are passed on.
 HELD = 500_000
+# Positions judged together in a task, and the most that a task gets in all, on average.
+JUDGED, DEALT = 1_000_000, 8_000_000
 # Hash of the boundary of a text.
 BOUNDARY = np.uint64(0x5851F42D4C957F2D)
 # Columns of texts and packed positions on their way to their states' counts, and of what comes back.
 READ = {"_row": pa.int64(), "n_tokens": pa.int64(), "_part": pa.int64(), "_words": pa.binary(), "_codes": pa.binary(),
+        "_cuts": pa.binary(),
         "_training": pa.binary(), "_last": pa.int64(), "_next": pa.int64(), "_n": pa.int64()}
 SCORED = {"_row": pa.int64(), "n_tokens": pa.int64(), "_key": pa.int64(), "n_known": pa.int64(),
           "base_score": pa.float64(), "score": pa.float64(), "_fixed": pa.float64(), "_free": pa.float64()}
@@ -143,7 +147,16 @@ def _judge(state: np.ndarray, word: np.ndarray, n: np.ndarray, fixed: np.ndarray
     return seen[pair] + weight[pair] * fixed, weight[pair] * free
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def _unpacked(row: int, distinct: bytes, codes: bytes, training: bytes, n: int, cuts: bytes, turn: int) -> tuple[np.ndarray, ...]:
+    """The words, the two words before each, the texts and whether these are for training, of one part's positions."""
+    a, b = np.frombuffer(cuts, "<u4")[turn:turn + 2]
+    own = np.frombuffer(pa.decompress(codes, 16 * n, "zstd", asbytes=True), np.uint8).reshape(4, 4, n)[:, :, a:b]
+    own = np.ascontiguousarray(own.transpose(1, 2, 0)).view("<u4")[:, :, 0]
+    return (*np.frombuffer(distinct, np.uint64)[own[:3]], row + own[3].astype(np.int64),
+            np.unpackbits(np.frombuffer(training, np.uint8))[own[3]])
+
+
+def score_texts(docs: DataFrame, common: float = COMMON, judged: int = JUDGED) -> DataFrame:
     """Score every text with a tree learned from those marked ``training``; a null text is empty.
 
     Returns the columns of ``docs`` but the text, and: n_tokens (words and one
@@ -159,15 +172,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts, ends = docs.agg(F.count("*"), F.count(F.when(F.col("training"), 1))).first()
     train_tokens = (total["training"] or 0) + ends
     below = log10(train_tokens + 0.5 * ((total["distinct"] or 0) + (ends > 0) + 1))
-    least = max(COMMON * (total["n"] or 0), COMMON_COUNT)
-    common = words.where(F.col("n") >= least).select("word", "n", "training").toArrow()
-    keys = np.append(hash_words(common.column("word").combine_chunks()), BOUNDARY)
+    least = common * (total["n"] or 0)
+    frequent = words.where(F.col("n") >= least).select("word", "n", "training").toArrow()
+    keys = np.append(hash_words(frequent.column("word").combine_chunks()), BOUNDARY)
     order = np.argsort(keys)
-    keys, counts = keys[order], np.append(common.column("training").to_numpy(), ends)[order]
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Tasks that the positions after a word are dealt over, so that none gets more than an average share of one word.
-    tasks = np.ceil(np.append(common.column("n").to_numpy(), texts)[order] * parts
-                    / max((total["n"] or 0) + texts, 1)).astype(np.int64)
+    keys, counts = keys[order], np.append(frequent.column("training").to_numpy(), ends)[order]
+    size = (total["n"] or 0) + texts
+    n_tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // DEALT))
+    # Each task handles its parts one after the other.
+    turns = max(-(-size // (n_tasks * judged)), 1)
+    parts = n_tasks * turns
+    # Parts that the positions after a word are dealt over, so that none gets more than an average share of one word.
+    tasks = np.ceil(np.append(frequent.column("n").to_numpy(), texts)[order] * parts
+                    / max(size, 1)).astype(np.int64)
     hot, tasks = keys[tasks > 1], tasks[tasks > 1]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,23 +200,26 @@ def score_texts(docs: DataFrame) -> DataFrame:
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
             training = np.packbits(batch.column("training").to_numpy(zero_copy_only=False).astype(bool)).tobytes()
             packed = []
-            for a, b in zip(cuts, cuts[1:]):
-                at = order[a:b]
+            for task in np.flatnonzero(np.diff(cuts[::turns])).tolist():
+                own_cuts = cuts[task * turns:(task + 1) * turns + 1]
+                at = order[own_cuts[0]:own_cuts[-1]]
                 used, own = np.unique(np.concatenate([codes[at], last[at], second[at]]), return_inverse=True)
                 # Bytes of equal weight stand side by side, which compresses best.
                 own = np.concatenate([own, text[at]]).astype("<u4").view(np.uint8).reshape(-1, 4).T
-                packed.append((hashes[used].tobytes(), pa.compress(own.tobytes(), "zstd", asbytes=True)))
+                packed.append((task, hashes[used].tobytes(), pa.compress(own.tobytes(), "zstd", asbytes=True),
+                               (own_cuts - own_cuts[0]).astype("<u4").tobytes(), len(at)))
             types = {c: batch.column(c).type for c in kept} | READ
             yield _rows(types, batch.num_rows, {
                 **{c: batch.column(c) for c in kept}, "_row": row + np.arange(batch.num_rows),
-                "n_tokens": np.bincount(text, minlength=batch.num_rows), "_part": np.arange(batch.num_rows) % parts})
-            yield _rows(types, parts, {
-                "_row": np.full(parts, row), "_part": np.arange(parts), "_words": [p[0] for p in packed],
-                "_codes": [p[1] for p in packed], "_training": [training] * parts, "_n": np.diff(cuts)})
+                "n_tokens": np.bincount(text, minlength=batch.num_rows), "_part": np.arange(batch.num_rows) % n_tasks})
+            task, distinct, coded, own_cuts, n = zip(*packed)
+            yield _rows(types, len(packed), {
+                "_row": np.full(len(packed), row), "_part": task, "_words": distinct, "_codes": coded, "_cuts": own_cuts,
+                "_training": [training] * len(packed), "_n": n})
             row += batch.num_rows
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, given = [], []
+        packed, given, sums = [], [], []
         for batch in batches:
             types = {c: batch.column(c).type for c in kept} | SCORED
             rows = batch.filter(batch.column("n_tokens").is_valid())
@@ -208,46 +228,49 @@ def score_texts(docs: DataFrame) -> DataFrame:
             rows = batch.filter(batch.column("_last").is_valid())
             given.append([rows.column(c).to_numpy() for c in ("_last", "_next", "_n")])
             rows = batch.filter(batch.column("_words").is_valid())
-            for row, distinct, codes, training, n in zip(*(rows.column(c).to_pylist() for c in (
-                    "_row", "_words", "_codes", "_training", "_n"))):
-                own = np.frombuffer(pa.decompress(codes, 16 * n, "zstd", asbytes=True), np.uint8)
-                own = np.ascontiguousarray(own.reshape(4, -1).T).view("<u4").reshape(4, -1)
-                held.append((*np.frombuffer(distinct, np.uint64)[own[:3]], row + own[3].astype(np.int64),
-                             np.unpackbits(np.frombuffer(training, np.uint8))[own[3]]))
-        if not held:
+            packed += zip(*(rows.column(c).to_pylist() for c in ("_row", "_words", "_codes", "_training", "_n", "_cuts")))
+        if not packed:
             return
-        word, last, second, row, training = map(np.concatenate, zip(*held))
-        held.clear()
-        # Only some positions after a hot word are here; its counts come added up.
-        size = len(word)
-        after, following, n = map(np.concatenate, zip(*given))
-        n = np.concatenate([np.where(np.isin(last, hot), 0, training), n])
-        both = np.concatenate([word, following.view(np.uint64)])
-        at = np.minimum(np.searchsorted(keys, both), len(keys) - 1)
-        known = keys[at] == both
-        # States are judged with the highest probability that a word which is not common can have.
-        root = (np.where(known, counts[at], least) + 0.5) / 10 ** below
-        fixed, free = _judge(np.concatenate([last, after.view(np.uint64)]), both, n,
-                             np.zeros(len(n)), np.ones(len(n)), root)
-        known, root, seen = known[:size], root[:size], counts[at[:size]] > 0
-        fixed, free = _judge(mix(last, 5) + mix(second, 6), word, training, fixed[:size], free[:size], root)
-        rows, at = np.unique(row[known], return_inverse=True)
-        yield _rows(types, len(rows), {
-            "_row": rows, "_key": rows, "n_known": np.bincount(at, seen[known], len(rows)).astype(np.int64),
-            "base_score": np.bincount(at, np.log10(root[known]), len(rows)),
-            "score": np.bincount(at, np.log10((fixed + free * root)[known]), len(rows))})
-        yield _rows(types, int((~known).sum()), {"_row": row[~known], "_key": word[~known].view(np.int64),
-                                                 "_fixed": fixed[~known], "_free": free[~known]})
+        after, following, times = map(np.concatenate, zip(*given))
+        for turn in range(turns):
+            held = [x for x in (_unpacked(*p, turn) for p in packed) if len(x[0])]
+            if not held:
+                continue
+            word, last, second, row, training = map(np.concatenate, zip(*held))
+            del held
+            # Only some positions after a hot word are here; its counts come added up.
+            size = len(word)
+            here = np.isin(after.view(np.uint64), last)
+            n = np.concatenate([np.where(np.isin(last, hot), 0, training), times[here]])
+            both = np.concatenate([word, following[here].view(np.uint64)])
+            at = np.minimum(np.searchsorted(keys, both), len(keys) - 1)
+            known = keys[at] == both
+            root = np.where(known, (counts[at] + 0.5) / 10 ** below, common)
+            fixed, free = _judge(np.concatenate([last, after[here].view(np.uint64)]), both, n,
+                                 np.zeros(len(n)), np.ones(len(n)), root)
+            known, root, seen = known[:size], root[:size], counts[at[:size]] > 0
+            fixed, free = _judge(mix(last, 5) + mix(second, 6), word, training, fixed[:size], free[:size], root)
+            rows, at = np.unique(row[known], return_inverse=True)
+            sums.append((rows, np.bincount(at, seen[known], len(rows)), np.bincount(at, np.log10(root[known]), len(rows)),
+                         np.bincount(at, np.log10((fixed + free * root)[known]), len(rows))))
+            yield _rows(types, int((~known).sum()), {"_row": row[~known], "_key": word[~known].view(np.int64),
+                                                     "_fixed": fixed[~known], "_free": free[~known]})
+        row, *values = map(np.concatenate, zip(*sums))
+        rows, at = np.unique(row, return_inverse=True)
+        n_known, base_score, score_ = (np.bincount(at, v, len(rows)) for v in values)
+        yield _rows(types, len(rows), {"_row": rows, "_key": rows, "n_known": n_known.astype(np.int64),
+                                       "base_score": base_score, "score": score_})
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields if f.name in kept)
     source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col("text").cast("string").alias("text"))
     positions = source.mapInArrow(read, fields + _ddl(READ))
     if len(hot):
         first = _first_task(hot, parts).astype(np.int64)
-        places = [(int(h), int((f + k) % parts)) for h, f, t in zip(hot.view(np.int64), first, tasks) for k in range(t)]
+        places = sorted({(int(h), int((f + k) % parts) // turns)
+                         for h, f, t in zip(hot.view(np.int64), first, tasks) for k in range(t)})
         places = docs.sparkSession.createDataFrame(places, "_last long, _part long")
         positions = positions.unionByName(_count_next(docs, hot).join(F.broadcast(places), "_last"), allowMissingColumns=True)
-    found = (positions.repartitionById(parts, F.col("_part").cast("int")).mapInArrow(score, fields + _ddl(SCORED))
+    found = (positions.repartitionById(n_tasks, F.col("_part").cast("int")).mapInArrow(score, fields + _ddl(SCORED))
              .join(_by_key(words.where(F.col("n") < least)).hint("shuffle_hash"), F.col("_key") == F.col("key"), "left"))
     # Words that are not common get the root's probability only here.
     rare, count = F.col("_fixed").isNotNull(), F.coalesce("count", F.lit(0))

@@ -230,8 +230,10 @@ def test_scores_use_the_longest_context_kept(spark):
         texts.append(" ".join(f"a{x} the b{(x + 1) % 4} the" for x in rng.integers(0, 4, 20)))
     texts += ["a1 the b2 once", "the a1 once the", None]
     rows = [(i, t, i % 5 > 0) for i, t in enumerate(texts)]
+    # "once" is rare at this share, and each task takes its positions in several turns.
+    share = 1e-4
     got = {r["id"]: r for r in suffix_tree_lm.score_texts(
-        spark.createDataFrame(rows, "id long, text string, training boolean").repartition(3)).collect()}
+        spark.createDataFrame(rows, "id long, text string, training boolean").repartition(3), share, judged=1000).collect()}
 
     def read(text):
         words = ["", "", *(text or "").split(), ""]
@@ -245,13 +247,13 @@ def test_scores_use_the_longest_context_kept(spark):
                 after[s][word] += 1
     below = sum(root.values()) + 0.5 * (len(root) + 1)
 
-    def chance(word, state, rare=None):  # ``rare`` stands for the count of a word that is not common
+    def chance(word, state, rare=None):  # ``rare`` is the probability that a word which is not common is judged with
         if not state:
-            return (rare if rare and word == "once" else root.get(word, 0) + 0.5) / below
+            return rare if rare and word == "once" else (root.get(word, 0) + 0.5) / below
         seen, shorter = after.get(state, {}), state[:-1]
         n, d = sum(seen.values()), len(seen)
         own = lambda w, r=None: (seen.get(w, 0) + d * chance(w, shorter, r)) / (n + d)
-        kept = n > 1 and sum(c * np.log2(own(w, 50.5) / chance(w, shorter, 50.5)) for w, c in seen.items()) >= 16
+        kept = n > 1 and sum(c * np.log2(own(w, share) / chance(w, shorter, share)) for w, c in seen.items()) >= 16
         return own(word, rare) if kept else chance(word, shorter, rare)
     for i, text, _ in [*rows[:20], *rows[-3:]]:
         assert got[i]["score"] == pytest.approx(sum(np.log10(chance(w, s)) for w, _, s in read(text)))
