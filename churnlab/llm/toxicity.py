@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ LANDMARKS = 300
 # Labelled documents per class used for training.
 PER_CLASS = 1500
 THRESHOLD = 0.5
-# Words compared with the landmarks together, which bounds the memory of the training.
-BLOCK = 128
+# Words compared with the landmarks together, words weighed together, and training texts
+# scored together: these bound the memory of the training.
+BLOCK, WEIGHED, SCORED = 128, 8192, 128
 # Shortest run of single characters that is read as one word.
 SPELLED = 4
 
@@ -66,6 +68,11 @@ def _subsequences(symbol: np.ndarray, starts: np.ndarray):
 
 def _weigh(words: list[str], value: np.ndarray) -> np.ndarray:
     """Inner product of each word's normalised subsequence weights with ``value``."""
+    blocks = [_weigh_block(words[a:a + WEIGHED], value) for a in range(0, len(words), WEIGHED)]
+    return np.concatenate([np.zeros(0), *blocks])
+
+
+def _weigh_block(words: list[str], value: np.ndarray) -> np.ndarray:
     symbol, starts = _symbols(words)
     total, norm = np.zeros(len(words)), np.zeros(len(words))
     for code, weight, word in _subsequences(symbol, starts):
@@ -111,11 +118,10 @@ def _against(words: list[str], known: np.ndarray, table: np.ndarray) -> np.ndarr
 
 def _with_spelled(words: Words) -> Words:
     """Put after each text the words spelled out in it by runs of single characters."""
-    length = np.char.str_len(words.distinct.to_numpy(zero_copy_only=False).astype(str)) if len(words.distinct) else np.zeros(0)
-    text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
-    single = (length == 1)[words.codes]
+    single = (pc.utf8_length(words.distinct).to_numpy(zero_copy_only=False) == 1)[words.codes]
     if not single.any():
         return words
+    text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
     change = np.flatnonzero(np.diff(single.astype(np.int8), prepend=0, append=0) | np.concatenate(
         [np.diff(text, prepend=-1) != 0, [True]]).astype(np.int8))
     runs = [(a, b) for a, b in zip(change, change[1:]) if b - a >= SPELLED and single[a]]
@@ -172,6 +178,16 @@ def _scale(worst: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def _least_runs(words: Words) -> np.ndarray:
+    """The least hash of each text's runs of words, which copies share."""
+    found = []
+    for a in range(0, len(words.offsets) - 1, 4 * SCORED):
+        own = words.offsets[a:a + 4 * SCORED + 1]
+        part = Words(words.codes[own[0]:own[-1]], own - own[0], words.distinct)
+        found.append(reduce_per_text(np.minimum, *labelled_runs(part), 0))
+    return np.concatenate(found)
+
+
 def _telling_words(words: Words, labels: np.ndarray) -> list[np.ndarray]:
     """Groups of words that explain the toxic texts: each shares one piece that clean texts hardly have.
 
@@ -181,8 +197,7 @@ def _telling_words(words: Words, labels: np.ndarray) -> list[np.ndarray]:
     so they count once.
     """
     text = np.repeat(np.arange(len(labels)), np.diff(words.offsets))
-    least = reduce_per_text(np.minimum, *labelled_runs(words), 0)
-    copies = np.unique(least, return_inverse=True)[1]
+    copies = np.unique(_least_runs(words), return_inverse=True)[1]
     keys, depth, word = byte_grams(words.distinct, LENGTH)
     whole = depth >= LENGTH
     pieces, piece = np.unique(keys[-1][whole], return_inverse=True)
@@ -192,7 +207,8 @@ def _telling_words(words: Words, labels: np.ndarray) -> list[np.ndarray]:
     enough = 3 + 10 * n_toxic * (1 + np.bincount(piece, clean_words[word], len(pieces))) / n_clean
     rare = enough <= n_toxic
     # For every rare piece, the toxic groups of copies that contain it.
-    toxic = np.unique(np.stack([words.codes, copies[text]])[:, labels[text] == 1], axis=1)
+    own, groups_of = labels[text] == 1, copies.max() + 1
+    toxic = np.stack(np.divmod(np.unique(words.codes[own] * groups_of + copies[text[own]]), groups_of))
     first = np.searchsorted(toxic[0], np.arange(len(words.distinct) + 1))
     used = rare[piece] & (first[word + 1] > first[word])
     word, piece = word[used], piece[used]
@@ -258,7 +274,8 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 3) -> ToxicityModel:
         hard = np.union1d(hard, clean[np.argsort(-_weigh(clean_names, value), kind="stable")[:800]])
         hard = rng.permutation(hard)
     model = ToxicityModel(value.astype(np.float32), 1.0, 0.0)
-    model.slope, model.bias = _scale(model.worst(pa.array(texts, pa.string())), labels)
+    worst = [model.worst(pa.array(texts[a:a + SCORED], pa.string())) for a in range(0, len(texts), SCORED)]
+    model.slope, model.bias = _scale(np.concatenate(worst), labels)
     return model
 
 
