@@ -4,7 +4,8 @@ Every source gets a target number of words.  Each of its documents is taken as
 many whole times as the target asks for; the rest of the target is a sample.
 For the sample, documents are ranked by random odds over inclusion odds, and the
 first ones are taken until their words come nearest to the rest.  Inclusion odds
-are equal within a source, so there this is a random order of equal probability.
+grow with the square root of a document's length: among documents of a source,
+one four times as long is preferred two to one.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def word_count(text: Column) -> Column:
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = MOST_COPIES) -> DataFrame:
     """Target words per source, from one row per source with ``source`` and ``source_size``.
 
-    Sources in code-point order (null last) weigh 1, 2, 3 and so on again.  They
+    Other columns stay.  Sources in code-point order (null last) weigh 1, 2, 3 and so on again.  They
     share the total size by weight, but none gets over ``most`` times its own
     size; what is over goes to the others by weight.  If sources are capped in
     the order of size over weight, the rate per weight left to the others first
@@ -48,29 +49,35 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
                                  - F.coalesce(F.sum(limit).over(before), F.lit(0.0)))
                         / F.sum("weight").over(onwards))
             .withColumn("rate", F.max("rate").over(everything))
-            .select("source", "source_size", F.least(limit, F.col("rate") * F.col("weight")).alias("target")))
+            .select(*sizes.columns, F.least(limit, F.col("rate") * F.col("weight")).alias("target")))
 
 
-def _rank(doc_id: Column, share: Column, seed: int) -> Column:
-    """Random odds of a document over its inclusion odds; the lowest are taken first."""
+def _rank(doc_id: Column, size: Column, share: Column, mean_size: Column, seed: int) -> Column:
+    """Random odds of a document over its inclusion odds; the lowest are taken first.
+
+    A document of mean size is included with odds that fit the share to sample.
+    """
     draw = (F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return (draw / (1 - draw)) / (share / (1 - share))
+    odds = share / (1 - share) * F.sqrt((size + 1) / (mean_size + 1))
+    return (draw / (1 - draw)) / odds
 
 
 def plan_mix(sizes: DataFrame, seed: int = 11) -> DataFrame:
     """Per source: its size, target, whole copies of every document, and the last rank sampled.
 
-    ``sizes`` has ``doc_id``, ``source`` and ``size`` (words).  Rows that share an
-    id and source are sampled together.
+    ``sizes`` has ``doc_id``, ``source`` and ``size`` (words).  Rows that share
+    all three are sampled together.
     """
-    sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
+    sources = source_targets(totals)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     sources = (sources.withColumn("copies", F.floor(ratio + 1e-9))
                .withColumn("share", F.greatest(ratio - F.col("copies"), F.lit(0.0)))
                .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size")))
     sampled = (sizes.alias("d").join(sources.where("share > 0").alias("s"),
                                      F.col("d.source").eqNullSafe(F.col("s.source")))
-               .select("s.source", "doc_id", "size", "rest", _rank(F.col("doc_id"), F.col("share"), seed).alias("rank"))
+               .select("s.source", "doc_id", "size", "rest",
+                       _rank(F.col("doc_id"), F.col("size"), F.col("share"), F.col("mean_size"), seed).alias("rank"))
                .withColumn("bin", F.floor(BINS * F.col("rank") / (1 + F.col("rank")))))
     bins = sampled.groupBy("source", "rest", "bin").agg(F.sum("size").alias("words"))
     running = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,17 +95,17 @@ def plan_mix(sizes: DataFrame, seed: int = 11) -> DataFrame:
                                    F.min("rank").alias("first_left"))
             .select("source", F.col("last_taken"), F.col("first_left")))
     return (sources.alias("s").join(last.alias("l"), F.col("s.source").eqNullSafe(F.col("l.source")), "left")
-            .select("s.source", "source_size", "target", "copies", "share", "last_taken", "first_left"))
+            .select("s.source", "source_size", "mean_size", "target", "copies", "share", "last_taken", "first_left"))
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 11) -> DataFrame:
     """Add how often each document is taken (``copies``), and its source's size and target.
 
-    Columns of these names in ``docs`` are replaced.
+    ``docs`` has ``doc_id``, ``source`` and ``size`` as in ``plan_mix``.  Columns of the added names in ``docs`` are replaced.
     """
     added = ("source_size", "target", "copies")
     kept = [c for c in docs.columns if c.lower() not in added]
-    rank = _rank(F.col("d.doc_id"), F.col("p.share"), seed)
+    rank = _rank(F.col("d.doc_id"), F.col("d.size"), F.col("p.share"), F.col("p.mean_size"), seed)
     sampled = F.coalesce(rank <= F.col("last_taken"), rank < F.col("first_left"), F.lit(False))
     return (docs.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
             .select(*[F.col(f"d.`{c}`") for c in kept], "p.source_size", "p.target",
@@ -114,7 +121,8 @@ def mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every document repeated as often as its source's target asks for."""
     plan = plan_mix(document_sizes(docs))
     # Whole documents travel as one column, so that none of theirs is replaced.
-    mixed = with_copies(docs.select("doc_id", "source", F.struct("*").alias("document")), plan).where("copies > 0")
+    whole = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    mixed = with_copies(whole, plan).where("copies > 0")
     return mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 

@@ -161,6 +161,17 @@ def test_mix_meets_targets(spark, docs):
     for r in mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("t"),
                                          F.max("copies").alias("most")).collect():
         assert abs(r["taken"] - r["t"]) <= 8 and r["most"] <= 3
+    # The same ranking worked out plainly: of each source, the documents of lowest rank are the ones sampled.
+    mean = {r["source"]: r["mean_size"] for r in mixing.plan_mix(table).collect()}
+    rows = mixed.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 52))).collect()
+    for source in mean:
+        own = [r for r in rows if r["source"] == source]
+        rank = {r["doc_id"]: (u := (r["draw"] + 0.5) / 2 ** 52) / (1 - u) / np.sqrt((r["size"] + 1) / (mean[source] + 1)) for r in own}
+        copies = [r["copies"] for r in sorted(own, key=lambda r: rank[r["doc_id"]])]
+        assert copies == sorted(copies, reverse=True)
+    part = next(s for s in mean if len({r["copies"] for r in rows if r["source"] == s}) == 2)
+    often = [np.mean([r["copies"] for r in rows if r["source"] == part and (r["size"] > 4) == long]) for long in (False, True)]
+    assert often[1] > often[0]
     assert mixing.mix(docs).columns == docs.columns and mixing.mix(docs.limit(0)).count() == 0
 
 
