@@ -90,13 +90,15 @@ def failure_reasons() -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*flags))))
 
 
-def validated_accounts(current: DataFrame) -> DataFrame:
+def validated_accounts(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Current records with ``reasons``, ``is_valid`` and categories in canonical spelling.
 
+    ``keep`` names further columns to pass on as they are.
+
     Each category is matched against its vocabulary once; invalid rows keep
     their raw text, valid rows get the vocabulary spelling.
     """
-    matched = current.select(*ACCOUNT_COLUMNS, *[
+    matched = current.select(*ACCOUNT_COLUMNS, *keep, *[
         canonical(c, values).alias(_canon(c)) for c, values in CATEGORY_VOCAB.items()])
     checked = matched.withColumn("reasons", failure_reasons()).withColumn(
         "is_valid", F.size("reasons") == 0)
@@ -105,7 +107,7 @@ def validated_accounts(current: DataFrame) -> DataFrame:
          if c in CATEGORY_VOCAB else F.col(c)).alias(c)
         for c in ACCOUNT_COLUMNS
     ]
-    return checked.select(*fixed, "reasons", "is_valid")
+    return checked.select(*fixed, *keep, "reasons", "is_valid")
 
 
 def validation_result(validated: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.functions.text import customer_key
 from churnlab.operators import history as H
-from churnlab.operators.accounts import current_accounts
-from churnlab.plans._sql import canonical_expr, key_expr
+from churnlab.operators.accounts import current_accounts, validated_accounts
+from churnlab.plans._sql import ANALYSIS_CTE, canonical_expr, key_expr
 from churnlab.schemas import ACCOUNT_SNAPSHOTS_SCHEMA
 from churnlab.session import kept_dir
 from churnlab.sources.landing import as_landing_glob
@@ -121,7 +122,7 @@ def customer_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 
     job = kept_dir(spark, "customer_history_intervals", base_dir)
     merge_landed(spark, as_landing_glob(table_path(base_dir, "account_snapshots")),
-                 ACCOUNT_SNAPSHOTS_SCHEMA, merge, f"{job}/history", f"{job}/checkpoint")
+                 ACCOUNT_SNAPSHOTS_SCHEMA, merge, customer_key("customerID"), f"{job}/history", f"{job}/checkpoint")
     return latest_version(spark, f"{job}/history", H.INTERVAL_SCHEMA).select(*H.INTERVAL_COLUMNS)
 
 
@@ -171,3 +172,25 @@ SELECT CAST(m.t AS DATE) AS month, count(*) FILTER (WHERE before = 'No') AS open
        CASE WHEN count(*) FILTER (WHERE before = 'No') > 0
             THEN count(*) FILTER (WHERE before = 'No' AND after = 'Yes') / count(*) FILTER (WHERE before = 'No') END AS churn_rate
 FROM months m LEFT JOIN change USING (t) WHERE m.t < (SELECT max(t) FROM months) GROUP BY ALL"""
+
+
+def audit_landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every landed line, counted per extract file."""
+    snapshots = _snapshots(spark, base_dir)
+    return H.landed_line_audit(snapshots, validated_accounts(current_accounts(snapshots)))
+
+
+# Every line is looked up by itself: in the current table, then among earlier lines of its customer.
+AUDIT_LANDED_LINES_SQL = f"""WITH {ANALYSIS_CTE},
+lines AS (SELECT snapshot_id, line_no, count(*) AS n, any_value(landed_at) AS landed_at, any_value(extracted_at) AS extracted_at,
+                 any_value(_key) AS k FROM keyed GROUP BY snapshot_id, line_no),
+seen AS (SELECT *, max(extracted_at) OVER (PARTITION BY k ORDER BY landed_at, snapshot_id
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS newest FROM (
+           SELECT k, landed_at, snapshot_id, max(extracted_at) AS extracted_at FROM lines WHERE k IS NOT NULL GROUP BY ALL)),
+fate AS (SELECT l.*, CASE WHEN l.k IS NULL THEN 'no_key' WHEN len(v.reasons) = 0 THEN 'in_use' WHEN v.reasons IS NOT NULL THEN 'quarantined'
+                     WHEN EXISTS (FROM seen s WHERE s.k = l.k AND s.newest > l.extracted_at AND (s.landed_at < l.landed_at
+                                  OR s.landed_at = l.landed_at AND s.snapshot_id < l.snapshot_id)) THEN 'late' ELSE 'replaced' END AS f
+         FROM lines l LEFT JOIN validated v ON v.snapshot_id = l.snapshot_id AND v.line_no = l.line_no)
+SELECT snapshot_id, min(landed_at) AS landed_at, sum(n)::BIGINT AS rows, (sum(n) - count(*))::BIGINT AS copies,
+       {', '.join(f"count(*) FILTER (f = '{f}') AS {f}" for f in ('no_key', 'in_use', 'quarantined', 'late', 'replaced'))}
+FROM fate GROUP BY snapshot_id"""

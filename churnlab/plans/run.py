@@ -12,6 +12,7 @@ import time
 import traceback
 import uuid
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,7 @@ from churnlab.session import kept_dir, new_job_dir
 from churnlab.sources.landing import as_landing_glob
 from churnlab.sources.stage import stage
 from churnlab.sources.tables import path_exists, read_table, table_path
+from churnlab.streaming import snapshot_ingest
 from churnlab.vocab import CATEGORICAL_COLUMNS, LABEL_ENCODED, ONE_HOT, SCALED, TENURE_BANDS
 
 RUN_SCHEMA = T.StructType([
@@ -37,19 +39,18 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
-def _validated(spark: SparkSession, base_dir: str, run_dir: str) -> DataFrame:
+def _validated(spark: SparkSession, current: DataFrame, run_dir: str) -> DataFrame:
     """Validate the current table once; the write is partitioned by ``is_valid``."""
-    validated = acc.validated_accounts(
-        acc.current_accounts(read_table(spark, base_dir, "account_snapshots")))
+    validated = acc.validated_accounts(current)
     validated.write.mode("overwrite").partitionBy("is_valid").parquet(f"{run_dir}/validated")
     return spark.read.schema(validated.schema).parquet(f"{run_dir}/validated")
 
 
-def _train_and_evaluate(spark: SparkSession, base_dir: str, run_dir: str, run_id: int, history: str, origin: str):
-    validated = _validated(spark, base_dir, run_dir)
+def _train_and_evaluate(spark: SparkSession, current: DataFrame, run_dir: str, run_id: int, history: str, origin: str):
+    validated = _validated(spark, current, run_dir)
     customers = validated.count()
     analysis_set = acc.analysis_set(validated)
-    rows, prep = M.split_features(spark, base_dir, analysis_set)
+    rows, prep = M.split_features(spark, "", analysis_set)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     state = prep.state_frames(spark)
     lr = mdl.fit_logistic(train, M.LOGISTIC_C)
@@ -62,13 +63,17 @@ def _train_and_evaluate(spark: SparkSession, base_dir: str, run_dir: str, run_id
                    "test_scores")
     report = stage(ev.classification_report(scored, ["model"], score="probability", digits=4),
                    "model_report")
+    explore(spark, analysis_set, f"{run_dir}/exploration", prep, rf)
     append_metrics_history(spark, report.withColumn("backtest_id", F.lit(run_id)), history, origin)
     return report, customers
 
 
 def run_once(spark: SparkSession, base_dir: str, run_dir: str, run_id: int | None = None,
-             history: str | None = None, origin: str = "training") -> DataFrame:
-    """One full run over the extracts under ``base_dir``: never raises.
+             history: str | None = None, origin: str = "training", current: DataFrame | None = None) -> DataFrame:
+    """One full run over the extracts under ``base_dir``, or over a ``current`` table: never raises.
+
+    It validates, cleans, trains and evaluates both models, and explores the
+    data; the cleaned table is among what the exploration leaves in ``run_dir``.
 
     Returns one row per model (run record plus metrics) on success, or one
     failed row carrying the error.  The run record and its three run-level
@@ -79,7 +84,9 @@ def run_once(spark: SparkSession, base_dir: str, run_dir: str, run_id: int | Non
     started = time.time()
     run_id = int(started * 1000) if run_id is None else run_id
     try:
-        report, customers = _train_and_evaluate(spark, base_dir, run_dir, run_id,
+        if current is None:
+            current = acc.current_accounts(read_table(spark, base_dir, "account_snapshots"))
+        report, customers = _train_and_evaluate(spark, current, run_dir, run_id,
                                                 history or f"{run_dir}/metrics_history", origin)
         status, error = "success", None
     except Exception as exc:
@@ -114,24 +121,27 @@ def train_and_evaluate_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_once(spark, base_dir, new_job_dir(spark, "train_and_evaluate_run"), history=metrics_history(spark, base_dir))
 
 
-def explore(spark: SparkSession, analysis_set: DataFrame, out: str) -> DataFrame:
-    """The exploration step: every chart's data and test, written under ``out``.
+def explore(spark: SparkSession, analysis_set: DataFrame, out: str, prep: M.Prepared | None = None,
+            forest: RandomForestClassificationModel | None = None) -> DataFrame:
+    """The exploration step: the cleaned table and every chart's data and test, written under ``out``.
 
-    Returns (output, rows, path) for the tables written.
+    A run passes its encoded rows and its forest, which then ranks the features;
+    otherwise a forest is grown to full depth for that.  Returns (output, rows, path) for the tables written.
     """
     base = stage(analysis_set, "explore_input")
     imputed = clean.impute(acc.with_total_charges(base),
                            clean.fit_medians(acc.with_total_charges(base), NUMERIC))
     ranges = clean.fit_ranges(imputed, SCALED)
-    cleaned = stage(clean.min_max_scale(imputed, ranges).select(*CUSTOMER_COLUMNS), "cleaned")
+    clean.min_max_scale(imputed, ranges).select(*CUSTOMER_COLUMNS).write.mode("overwrite").parquet(f"{out}/cleaned")
+    cleaned = spark.read.parquet(f"{out}/cleaned")
     grid = stats.crosstab(base, "Contract", "Churn")
     long = (base.select("Churn", *[F.col(c).cast("string").alias(c)
                                    for c in CATEGORICAL_COLUMNS + ["SeniorCitizen"]])
             .unpivot(["Churn"], CATEGORICAL_COLUMNS + ["SeniorCitizen"], "column", "value"))
-    prep = M.prepare(spark, "", base)
-    features = stage(M.features_of(prep.encoded), "features")
-    forest = mdl.fit_forest(features, M.IMPORTANCE_FOREST["trees"], M.IMPORTANCE_FOREST["depth"],
-                            M.IMPORTANCE_FOREST["features_per_split"], M.SEED)
+    prep = prep or M.prepare(spark, "", base)
+    if forest is None:
+        forest = mdl.fit_forest(stage(M.features_of(prep.encoded), "features"), M.IMPORTANCE_FOREST["trees"],
+                                M.IMPORTANCE_FOREST["depth"], M.IMPORTANCE_FOREST["features_per_split"], M.SEED)
     outputs = {
         "numeric_profile": profile.numeric_profile(base, NUMERIC_RAW),
         "categorical_profile": profile.categorical_profile(base, TEXT_COLUMNS),
@@ -153,7 +163,7 @@ def explore(spark: SparkSession, analysis_set: DataFrame, out: str) -> DataFrame
         "monthly_charges_box_by_churn": stats.box_stats(cleaned, "Churn", "MonthlyCharges"),
         "encoded": prep.encoded,
     }
-    written = []
+    written = [("cleaned", cleaned.count(), f"{out}/cleaned")]
     for name, frame in outputs.items():
         path = f"{out}/{name}"
         frame.write.mode("overwrite").parquet(path)
@@ -197,20 +207,19 @@ def refresh_on_landing(spark: SparkSession, landing: str, work: str,
                        history: str | None = None):
     """Retrain every time new extract files land (one run per micro-batch).
 
-    New files are appended to the raw table under ``work``; the run then
-    uses every line landed so far.  All runs share one metrics history, with the
+    New lines are merged into the current table under ``work``, and the run
+    trains on that table.  All runs share one metrics history, with the
     batch id as run id, so a replayed batch adds nothing to it.  A failed run is
     recorded as failed and the stream goes on.  With ``processing_time`` the stream keeps running on that
     schedule (the caller stops it); otherwise it processes what is there and stops.
     """
-    raw_base = f"{work}/raw"
-    raw = table_path(raw_base, "account_snapshots")
+    table = f"{work}/current"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{raw}/_batch={batch_id}")
+        snapshot_ingest.merge_lines(spark, table, batch, batch_id)
         # A replay gets a folder of its own: its record replaces the first attempt's below.
-        result = run_once(spark, raw_base, f"{work}/runs/{batch_id}/{uuid.uuid4().hex}", batch_id,
-                          history or f"{work}/metrics_history", "refresh")
+        result = run_once(spark, landing, f"{work}/runs/{batch_id}/{uuid.uuid4().hex}", batch_id,
+                          history or f"{work}/metrics_history", "refresh", snapshot_ingest.read_current(spark, table))
         result.write.mode("overwrite").parquet(f"{work}/run_records/_batch={batch_id}")
 
     reader = (spark.readStream.schema(ACCOUNT_SNAPSHOTS_SCHEMA).format("parquet")

@@ -23,6 +23,9 @@ def test_run_once_records_success_and_points(spark, data_root):
     history = spark.read.parquet(f"{work}/metrics_history")
     assert history.count() == 2
     assert glob.glob(f"{work}/models/logistic_regression/state/medians")
+    cleaned = spark.read.parquet(f"{work}/exploration/cleaned")
+    assert cleaned.count() == spark.read.parquet(f"{work}/validated").where("is_valid = 'true'").count()
+    assert spark.read.parquet(f"{work}/exploration/feature_importance_top10").count() == 10
 
 
 def test_run_once_records_a_failure(spark, data_root):

@@ -122,6 +122,22 @@ def test_snapshot_ingest_equals_current_table(spark, data_root):
     _same(snapshot_ingest.read_current(spark, table), acc.current_accounts(snaps))
 
 
+def test_a_file_with_one_customer_rewrites_one_part(spark, data_root):
+    snaps = read_table(spark, f"{data_root}/sf0.001", "account_snapshots")
+    table = tempfile.mkdtemp(prefix="parts-") + "/current"
+    snapshot_ingest.merge_lines(spark, table, snaps, 0)
+    one = acc.current_accounts(snaps).orderBy("customerID").limit(1)
+    newer = one.withColumn("extracted_at", F.col("extracted_at") + F.expr("interval 400 days")).withColumn("tenure", F.lit(70))
+    want = acc.current_accounts(snaps.unionByName(newer))
+    for _ in range(2):  # the batch runs again after a crash
+        snapshot_ingest.merge_lines(spark, table, newer, 1)
+        assert len(glob.glob(f"{table}/_batch=0/_part=*")) == 16 and len(glob.glob(f"{table}/_batch=1/_part=*")) == 1
+        _same(snapshot_ingest.read_current(spark, table), want)
+    # Lines without a customer change nothing.
+    snapshot_ingest.merge_lines(spark, table, newer.withColumn("customerID", F.lit(" ")), 2)
+    _same(snapshot_ingest.read_current(spark, table), want)
+
+
 def test_landing_twice_adds_nothing_and_keeps_text(spark, data_root):
     snaps = read_table(spark, f"{data_root}/odd", "account_snapshots")
     work = tempfile.mkdtemp(prefix="land-")
