@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -105,3 +105,30 @@ def approx_percentiles(points: DataFrame, metric: str, group: str = "source",
             .agg(F.count("*").alias("runs"), q.alias("_q"))
             .select(group, "runs", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+# Length of the time slots in which instants and runs meet.
+SLOT_SEC = 3600
+
+
+def with_covering_run(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each history row with the run under way at its ``ts``, the one to finish first if there are several.
+
+    ``runs`` has source, start_line_no, started_at, finished_at, duration_sec and
+    rows_read.  Run times are whole milliseconds, so ``ts`` is cut to them.
+    Distinct instants meet the runs of their time slot; the rows are joined
+    back after, so many rows of one instant cost one comparison.
+    """
+    def slot(instant: Column) -> Column:
+        return F.floor(F.unix_seconds(instant) / SLOT_SEC)
+
+    cut = F.date_trunc("millisecond", "ts")
+    instants = history.select(cut.alias("at")).where("at IS NOT NULL").distinct().withColumn("slot", slot(F.col("at")))
+    slots = runs.where("started_at <= finished_at").withColumn(
+        "slot", F.explode(F.sequence(slot(F.col("started_at")), slot(F.col("finished_at")))))
+    first = F.struct("finished_at", "source", "start_line_no", "duration_sec", "rows_read")
+    found = (instants.join(slots, "slot").where(F.col("at").between(F.col("started_at"), F.col("finished_at")))
+             .groupBy("at").agg(F.min(first).alias("run"), F.count("*").alias("fitting_runs")))
+    return history.withColumn("at", cut).join(found, "at", "left").select(
+        *history.columns, "run.source", "run.start_line_no", "run.duration_sec", "run.rows_read",
+        F.coalesce("fitting_runs", F.lit(0)).cast("bigint").alias("fitting_runs"))

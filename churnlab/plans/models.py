@@ -228,10 +228,80 @@ def score_current_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     one is trained and saved first.
     """
     path = saved_model(spark, base_dir, "logistic_regression") or _train_logistic(spark, base_dir)[2]
+    return mdl.score(mdl.load_logistic(path), _current_features(spark, base_dir, path), ("customerID", "Churn"))
+
+
+def _current_features(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Features of every valid current customer, built with the values saved with a model."""
     state = mdl.load_state(spark, path)
     rows = clean.impute(acc.with_total_charges(analysis(spark, base_dir)), state["medians"])
     encoded = encode_rows(rows, state["ranges"], state["vocab"], state["levels"])
-    return mdl.score(mdl.load_logistic(path), features_of(encoded, ("customerID", "Churn")), ("customerID", "Churn"))
+    return features_of(encoded, ("customerID", "Churn"))
+
+
+# The customer attributes behind the features, with the positions of their features.
+ATTRIBUTES = {a: [i for i, f in enumerate(FEATURES) if f == a or f.startswith(f"{a}_")]
+              for a in ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges", "gender", "Partner", "Dependents", *ONE_HOT]}
+
+
+def explain_current_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each attribute raises or lowers a current customer's score against the average training customer.
+
+    Contributions add up to the log-odds of the customer's probability minus
+    those of the average one.  Each customer's ten attributes are ranked in place.
+    """
+    path = saved_model(spark, base_dir, "logistic_regression")
+    if path is None:
+        _, rows, path = _train_logistic(spark, base_dir)
+    else:
+        rows, _ = split_features(spark, base_dir)
+    train = rows.filter(F.col("split") == "train")
+    means = train.agg(*[F.avg(F.col("features")[i]) for i in range(len(FEATURES))]).first()
+    weights = [float(w) for w in mdl.load_logistic(path).coefficients]
+
+    def contribution(places: list[int]) -> F.Column:
+        return sum((F.lit(weights[i]) * (F.col("features")[i] - F.lit(means[i])) for i in places), F.lit(0.0))
+
+    parts = F.array(*[F.struct((-contribution(places)).alias("lowers"), F.lit(a).alias("attribute")) for a, places in ATTRIBUTES.items()])
+    return (_current_features(spark, base_dir, path)
+            .select("customerID", F.posexplode(F.array_sort(parts)).alias("place", "part"))
+            .select("customerID", "part.attribute", (-F.col("part.lowers")).alias("contribution"), (F.col("place") + 1).alias("position")))
+
+
+STRENGTHS, FOLDS = [0.01, 0.1, 1.0, 10.0, 100.0], 5
+TUNING_SCHEMA = "C double, log_loss double, roc_auc double, chosen boolean"
+
+
+def tune_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Choose C of the logistic regression by cross-validation on the training split, and save that model.
+
+    The smallest C whose mean log-loss is within 0.0001 of the lowest is chosen.
+    Without both labels in the rows that every fold is predicted from, no row is returned.
+    """
+    rows, prep = split_features(spark, base_dir)
+    digest = F.md5(F.concat(F.lit(f"{SEED}:fold:"), "customerID").cast("binary"))
+    fold = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % FOLDS).cast("int")
+    train = stage(rows.where("split = 'train'").select("customerID", "features", "label", fold.alias("fold")), "folds")
+    counts = {(r["fold"], r["label"]): r["count"] for r in train.groupBy("fold", "label").count().collect()}
+    if any(not sum(n for (f, y), n in counts.items() if f != fold and y == label) for fold in range(FOLDS) for label in (0, 1)):
+        return spark.createDataFrame([], TUNING_SCHEMA)
+
+    def fitted(c: float, fold: int) -> F.Column:
+        model = mdl.fit_logistic(train.where(F.col("fold") != fold), c)
+        return F.array(*[F.lit(float(w)) for w in [*model.coefficients, model.intercept]])
+
+    # A few weights per fit; every row is then scored once per C, by the model that did not see it.
+    models = F.array(*[F.struct(F.lit(c).alias("C"), F.array(*[fitted(c, f) for f in range(FOLDS)]).alias("weights")) for c in STRENGTHS])
+    terms = F.zip_with(F.concat("features", F.array(F.lit(1.0))), F.col("weights")[F.col("fold")], lambda x, w: x * w)
+    scored = (train.select("label", "features", "fold", F.inline(models))
+              .select("C", "label", F.aggregate(terms, F.lit(0.0), lambda total, x: total + x).alias("odds")))
+    wrong = F.when(F.col("label") == 1, -F.col("odds")).otherwise(F.col("odds"))
+    losses = scored.groupBy("C").agg(F.avg(F.greatest(wrong, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong)))).alias("log_loss"))
+    report = stage(losses.join(ev.roc_auc(scored, ["C"], score="odds"), "C"), "tuning")
+    found = {r["C"]: r["log_loss"] for r in report.collect()}
+    chosen = min(c for c, loss in found.items() if loss <= min(found.values()) + 1e-4)
+    save_model(spark, base_dir, "tuned_logistic_regression", mdl.fit_logistic(train, chosen), prep)
+    return report.select("C", "log_loss", "roc_auc", (F.col("C") == chosen).alias("chosen"))
 
 
 def _train_forest(spark, base_dir, rows=None, prep=None):

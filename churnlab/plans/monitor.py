@@ -360,3 +360,17 @@ SELECT CAST(ts AS DATE) AS day, count(*) AS runs, count_if(status = 'success') A
        count_if(status = 'success') / count(*) AS success_rate
 FROM finished GROUP BY 1
 """
+
+
+def trace_metrics_to_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each row of the metrics history with the logged run that produced it."""
+    runs = run_summaries(spark, base_dir).where("status = 'success'")
+    return M.with_covering_run(M.clean_history(_history(spark, base_dir)), runs)
+
+
+TRACE_METRICS_TO_RUNS_SQL = f"""WITH {RUNS_CTE}, {CLEAN_HISTORY_CTE},
+numbered AS (SELECT *, row_number() OVER () AS i FROM clean),
+fits AS (SELECT i, s.*, row_number() OVER (PARTITION BY i ORDER BY finished_at, source, start_line_no) AS r, count(*) OVER (PARTITION BY i) AS n
+         FROM numbered JOIN summaries s ON status = 'success' AND date_trunc('millisecond', ts) BETWEEN started_at AND finished_at)
+SELECT run_id, ts, model, {_METRICS}, source, start_line_no, duration_sec, rows_read, coalesce(n, 0) AS fitting_runs
+FROM numbered LEFT JOIN (FROM fits WHERE r = 1) USING (i)"""

@@ -41,7 +41,8 @@ JOBS = [
     (feed, "late_records_report"), (feed, "customer_history_intervals"),
     (feed, "accounts_as_of"), (feed, "monthly_churn_flow"),
     (models, "encode_accounts"), (models, "assemble_features"), (models, "split_train_test"),
-    (retraining, "feature_drift_between_runs"),
+    (retraining, "feature_drift_between_runs"), (retraining, "next_month_churn_training_set"),
+    (feed, "audit_landed_lines"), (monitor, "trace_metrics_to_runs"),
 ]
 
 

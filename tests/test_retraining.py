@@ -1,6 +1,7 @@
 """Models over time, drift between populations and the one metrics history."""
 
 import datetime as dt
+import hashlib
 import math
 
 import numpy as np
@@ -73,3 +74,55 @@ def test_all_evaluations_share_one_history(spark, data_root, kept):
     imported = duck(base).execute("SELECT count(*) FROM (SELECT DISTINCT * FROM model_metrics)").fetchone()[0]
     assert count("import") == imported
     assert spark_rows(backtests.consolidate_metrics_history(spark, base)) == whole
+
+
+def test_scores_are_explained_and_strength_is_tuned(spark, data_root, kept):
+    base = f"{data_root}/sf0.001"
+    scored = {r.customerID: r.probability for r in models.score_current_customers(spark, base).collect()}
+    path = models.saved_model(spark, base, "logistic_regression")
+    rows, _ = models.split_features(spark, base)
+    train = rows.where("split = 'train'").orderBy("customerID").collect()
+    x, y = np.array([r.features for r in train]), np.array([r.label for r in train])
+    model = mdl.load_logistic(path)
+    average = x.mean(axis=0) @ model.coefficients.toArray() + model.intercept
+    parts = {}
+    for r in models.explain_current_scores(spark, base).collect():
+        parts.setdefault(r.customerID, []).append((r.position, r.contribution, r.attribute))
+    assert parts.keys() == scored.keys()
+    for customer, own in parts.items():
+        own.sort()
+        assert [p for p, _, _ in own] == list(range(1, 11)) and len({a for _, _, a in own}) == 10
+        assert all(a[1] >= b[1] for a, b in zip(own, own[1:]))
+        p = scored[customer]
+        assert sum(c for _, c, _ in own) == pytest.approx(math.log(p / (1 - p)) - average, abs=1e-6)
+
+    got = {r.C: r for r in models.tune_logistic_regression(spark, base).collect()}
+    fold = np.array([int(hashlib.md5(f"42:fold:{r.customerID}".encode()).hexdigest()[:8], 16) % 5 for r in train])
+    for c in (0.01, 10.0):  # Newton's method on the same objective
+        losses = np.zeros(len(y))
+        for f in range(5):
+            a, b, w = np.c_[x[fold != f], np.ones((fold != f).sum())], y[fold != f], np.zeros(15)
+            ridge = np.diag([1.0] * 14 + [0.0])
+            for _ in range(40):
+                p = 1 / (1 + np.exp(-a @ w))
+                w -= np.linalg.solve(c * (a.T * (p * (1 - p))) @ a + ridge, c * a.T @ (p - b) + ridge @ w)
+            z = np.c_[x[fold == f], np.ones((fold == f).sum())] @ w
+            losses[fold == f] = np.log1p(np.exp(np.where(y[fold == f] == 1, -z, z)))
+        assert got[c].log_loss == pytest.approx(losses.mean(), abs=1e-5)
+    best = min(r.log_loss for r in got.values())
+    assert [c for c, r in got.items() if r.chosen] == [min(c for c, r in got.items() if r.log_loss <= best + 1e-4)]
+    assert models.saved_model(spark, base, "tuned_logistic_regression") and models.saved_model(spark, base, "logistic_regression") == path
+
+
+def test_forecast_learns_from_earlier_months(spark, data_root, kept):
+    base = f"{data_root}/sf0.001"
+    past = retraining.next_month_churn_training_set(spark, base)
+    got = {r.customerID: r.probability for r in retraining.next_month_churn_forecast(spark, base).collect()}
+    active = retraining.analysis(spark, base).where("Churn = 'No'")
+    assert got.keys() == {r.customerID for r in active.select("customerID").collect()}
+    share = past.agg(F.avg(F.col("churned").cast("int"))).first()[0]
+    assert 0 < np.mean(list(got.values())) < 3 * share
+    state = mdl.load_state(spark, models.saved_model(spark, base, "next_month_logistic_regression"))
+    low, high = past.agg(F.min("MonthlyCharges"), F.max("MonthlyCharges")).first()
+    assert state["ranges"]["MonthlyCharges"] == (low, high)
+    assert state["medians"]["TotalCharges"] == pytest.approx(past.agg(F.median("TotalCharges")).first()[0])
