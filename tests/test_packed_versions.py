@@ -1,9 +1,13 @@
 """Customer versions in little room (made-up rows)."""
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from churnlab.operators import accounts as acc
 from churnlab.schemas import ACCOUNT_SNAPSHOTS_SCHEMA
+from churnlab.sources.landing import read_landed
 from churnlab.vocab import CATEGORY_VOCAB
 
 
@@ -34,3 +38,29 @@ def test_analysis_set_equals_the_validated_current_table(spark):
 def test_versions_are_shuffled_without_category_texts(spark):
     packed = acc.with_packed_values(_lines(spark)).schema["packed"].dataType
     assert [f.name for f in packed.fields if f.dataType.typeName() == "string"] == ["TotalCharges"]
+
+
+def test_compact_lines_come_back_as_they_were(spark):
+    lines = _lines(spark).withColumn("Partner", F.when(F.col("line_no") % 4 == 0, F.col("Partner")))
+    compact = acc.compact_lines(lines)
+    back = acc.restored_lines(compact)
+    assert back.dtypes == lines.dtypes and sorted(map(repr, back.collect())) == sorted(map(repr, lines.collect()))
+    # Clean lines, and those with a gap alone, carry no category text.
+    assert {r[0] % 4 for r in compact.where("_texts is null").select("line_no").collect()} == {0, 3}
+
+
+def _shuffled(plan: str) -> list[str]:
+    """What goes into each exchange of a formatted plan."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def test_landed_lines_are_told_apart_without_shuffling_category_texts(spark, tmp_path):
+    _lines(spark).union(_lines(spark)).write.parquet(str(tmp_path / "raw"))
+    landed = read_landed(spark, str(tmp_path / "raw"), ACCOUNT_SNAPSHOTS_SCHEMA)
+    assert sorted(map(repr, landed.collect())) == sorted(map(repr, _lines(spark).collect()))
+    exchanges = _shuffled(_plan(landed))
+    assert exchanges and not any("Contract" in columns for columns in exchanges)
