@@ -56,10 +56,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_texts: t
     return typed(spark.read.schema(text_schema(schema)).options(**CSV_OPTIONS).csv(path), schema, null_texts)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), compression: str = "none") -> None:
     """Write a table as CSV files with a header that :func:`read_csv` reads back as it was.
 
     Every field is quoted, and times are written in UTC to the microsecond.
+    With a ``compression`` such as gzip the files are packed; readers unpack them by their name.
     """
     def column(field: T.StructField) -> Column:
         value = F.col(f"`{field.name}`")
@@ -69,5 +70,5 @@ def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> N
             value = F.concat(since.cast("string"), F.lit("Z"))
         return value.cast("string").alias(field.name)
     (df.select(*map(column, df.schema.fields)).write.partitionBy(*partition_by)
-     .options(header="true", escape='"', quoteAll="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+     .options(header="true", compression=compression, escape='"', quoteAll="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
      .csv(path))

@@ -81,3 +81,10 @@ def test_extracts_are_loaded_once(spark, data_root, tmp_path):
     with pytest.raises(Exception, match="broken-8.csv"):
         land_csv_extracts(spark, f"{landing}/*", job)
     assert spark.read.parquet(f"{job}/raw").count() == landed.count() + lines.where("snapshot_id % 2 = 0").count()
+
+
+def test_compressed_extracts_come_back(spark, tmp_path):
+    rows = spark.createDataFrame([(1, ' a "b",\n'), (2, "c")], "n int, text string")
+    write_csv(rows.coalesce(1), str(tmp_path / "out"), compression="gzip")
+    assert [p.name.endswith(".csv.gz") for p in (tmp_path / "out").glob("part-*")] == [True]
+    assert sorted(read_csv(spark, str(tmp_path / "out"), rows.schema).collect()) == sorted(rows.collect())
