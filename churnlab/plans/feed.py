@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.text import customer_key
 from churnlab.operators import history as H
-from churnlab.operators.accounts import current_accounts, validated_accounts
+from churnlab.operators.accounts import current_accounts, latest_validity
 from churnlab.plans._sql import ANALYSIS_CTE, canonical_expr, key_expr
 from churnlab.schemas import ACCOUNT_SNAPSHOTS_SCHEMA
 from churnlab.session import kept_dir
@@ -177,7 +177,7 @@ FROM months m LEFT JOIN change USING (t) WHERE m.t < (SELECT max(t) FROM months)
 def audit_landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """What became of every landed line, counted per extract file."""
     snapshots = _snapshots(spark, base_dir)
-    return H.landed_line_audit(snapshots, validated_accounts(current_accounts(snapshots)))
+    return H.landed_line_audit(snapshots, latest_validity(snapshots))
 
 
 # Every line is looked up by itself: in the current table, then among earlier lines of its customer.

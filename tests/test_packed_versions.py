@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from churnlab.operators import accounts as acc
+from churnlab.plans.feed import audit_landed_lines
 from churnlab.schemas import ACCOUNT_SNAPSHOTS_SCHEMA
 from churnlab.sources.landing import read_landed
 from churnlab.vocab import CATEGORY_VOCAB
@@ -64,3 +65,14 @@ def test_landed_lines_are_told_apart_without_shuffling_category_texts(spark, tmp
     assert sorted(map(repr, landed.collect())) == sorted(map(repr, _lines(spark).collect()))
     exchanges = _shuffled(_plan(landed))
     assert exchanges and not any("Contract" in columns for columns in exchanges)
+
+
+def test_audit_shuffles_no_customer_values(spark, tmp_path):
+    _lines(spark).write.parquet(str(tmp_path / "account_snapshots.parquet"))
+    exchanges = _shuffled(_plan(acc.latest_validity(spark.read.parquet(str(tmp_path / "account_snapshots.parquet")))))
+    assert exchanges and not any("Charges" in columns or "Contract" in columns for columns in exchanges)
+    rows = {r["snapshot_id"]: r for r in audit_landed_lines(spark, str(tmp_path)).collect()}
+    plain = acc.validated_accounts(acc.current_accounts(_lines(spark)))
+    for file, row in rows.items():
+        own = plain.where(F.col("snapshot_id") == file)
+        assert (row["in_use"], row["quarantined"]) == (own.where("is_valid").count(), own.where("not is_valid").count())
