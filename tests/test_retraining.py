@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlab.operators import drift
 from churnlab.operators import models as mdl
+from churnlab.operators.history import changes_between, state_as_of
 from churnlab.plans import backtests, models, retraining
 from churnlab.session import TABLES_CONF, kept_dir
 from churnlab.sources.tables import read_table
@@ -126,3 +127,12 @@ def test_forecast_learns_from_earlier_months(spark, data_root, kept):
     low, high = past.agg(F.min("MonthlyCharges"), F.max("MonthlyCharges")).first()
     assert state["ranges"]["MonthlyCharges"] == (low, high)
     assert state["medians"]["TotalCharges"] == pytest.approx(past.agg(F.median("TotalCharges")).first()[0])
+
+
+def test_changes_name_their_customer_once(spark, data_root):
+    lines = read_table(spark, f"{data_root}/sf0.001", "account_snapshots")
+    changes = changes_between(lines, retraining.MONTHS[:3], ["landed_at", "tenure"])
+    assert "customerID" in changes.columns and "customerID" not in changes.schema["before"].dataType.names
+    before = changes.where(F.col("as_of") == F.lit(retraining.MONTHS[1])).where("before is not null")
+    plain = state_as_of(lines, retraining.MONTHS[1], ["customerID", "landed_at", "tenure"])
+    assert set(before.select("customerID", "before.landed_at", "before.tenure").collect()) == set(plain.collect())
