@@ -13,6 +13,7 @@ from churnlab.operators import models as mdl
 from churnlab.operators.history import changes_between, state_as_of
 from churnlab.plans import backtests, models, retraining
 from churnlab.session import TABLES_CONF, kept_dir
+from churnlab.sources.stage import stage
 from churnlab.sources.tables import read_table
 from tests.oracle import duck, spark_rows
 
@@ -129,6 +130,13 @@ def test_forecast_learns_from_earlier_months(spark, data_root, kept):
     assert state["medians"]["TotalCharges"] == pytest.approx(past.agg(F.median("TotalCharges")).first()[0])
 
 
+def test_months_are_looked_up_in_one_pass_over_the_feed(spark, kept, data_root, monkeypatch):
+    staged = []
+    monkeypatch.setattr(retraining, "stage", lambda df, name="stage": staged.append(name) or stage(df, name))
+    assert retraining.retrain_monthly(spark, f"{data_root}/sf0.001", retraining.MONTHS).count() > 1
+    assert staged.count("known") == 1
+
+
 def test_changes_name_their_customer_once(spark, data_root):
     lines = read_table(spark, f"{data_root}/sf0.001", "account_snapshots")
     changes = changes_between(lines, retraining.MONTHS[:3], ["landed_at", "tenure"])
