@@ -133,7 +133,8 @@ def test_forecast_learns_from_earlier_months(spark, data_root, kept):
 def test_months_are_looked_up_in_one_pass_over_the_feed(spark, kept, data_root, monkeypatch):
     staged = []
     monkeypatch.setattr(retraining, "stage", lambda df, name="stage": staged.append(name) or stage(df, name))
-    assert retraining.retrain_monthly(spark, f"{data_root}/sf0.001", retraining.MONTHS).count() > 1
+    # Only April has both earlier lines and lines of its own.
+    assert retraining.retrain_monthly(spark, f"{data_root}/sf0.001", retraining.MONTHS).count() == 1
     assert staged.count("known") == 1
 
 
