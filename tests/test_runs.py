@@ -5,7 +5,9 @@ from __future__ import annotations
 import glob
 import shutil
 import tempfile
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -72,3 +74,30 @@ def test_refresh_runs_once_per_landed_batch(spark, data_root):
     # A restart with no new file runs nothing.
     run.refresh_on_landing(spark, landing, work)
     assert run.read_refresh_runs(spark, work).select("_batch").distinct().count() == 2
+
+
+def test_refresh_runs_overlap_and_see_their_own_batch(spark, data_root, monkeypatch):
+    snaps = read_table(spark, f"{data_root}/sf0.001", "account_snapshots")
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="refresh-")
+    for month in (1, 2):
+        snaps.where(F.col("line_no") % 2 == month - 1).coalesce(1).write.mode("append").parquet(landing)
+    together, customers = threading.Barrier(2, timeout=120), {}
+
+    def run_once(spark, landing, run_dir, run_id, history, origin, current):
+        together.wait()  # breaks unless both runs are under way at once
+        customers[run_id] = current.count()
+        if run_id == 1 and broken:
+            raise RuntimeError("the process ends here")
+        return spark.createDataFrame([(run_id, "success")], "run_id long, status string")
+
+    monkeypatch.setattr(run, "run_once", run_once)
+    broken = True
+    with pytest.raises(RuntimeError):
+        run.refresh_on_landing(spark, landing, work)
+    assert customers[0] < customers[1]
+    # The run that left no record is done when the refresh starts again, the other one is not.
+    broken, together, seen = False, threading.Barrier(1), dict(customers)
+    customers.clear()
+    run.refresh_on_landing(spark, landing, work)
+    assert customers == {1: seen[1]}
+    assert {r.run_id for r in run.read_refresh_runs(spark, work).collect()} == {0, 1}
