@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.contexts import byte_grams
-from churnlab.llm.words import (append_columns, fold, hash_words, mix, reduce_per_text, sample_texts, split_words)
+from churnlab.llm.words import (append_columns, fit_on_sample, fold, hash_words, mix, reduce_per_text, split_words)
 
 BUCKETS = 1 << 17
 DIMENSIONS = 12
@@ -125,7 +125,7 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 6, rate: float = 4.0
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> QualityModel:
     """Train on at most ``per_class`` labelled documents of each class, leaving out the held-out fifth."""
-    return fit(*sample_texts(docs, labels, "quality", per_class))
+    return fit_on_sample(docs, labels, "quality", per_class, fit)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlab.llm.contexts import byte_grams
 from churnlab.llm.near_duplicates import labelled_runs
-from churnlab.llm.words import (Words, append_columns, fold, reduce_per_text, sample_texts, split_words)
+from churnlab.llm.words import (Words, append_columns, fit_on_sample, fold, reduce_per_text, split_words)
 
 LENGTH, SPAN, DECAY = 4, 6, 0.6
 # Symbols: 1 is the edge of a word, 2-27 a-z, 28 a digit, 29-47 other letters by code point; 0 is nothing.
@@ -281,7 +281,7 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 3) -> ToxicityModel:
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents of each class, leaving out the held-out fifth."""
-    return fit(*sample_texts(docs, labels, "toxic", per_class))
+    return fit_on_sample(docs, labels, "toxic", per_class, fit)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",

@@ -7,8 +7,10 @@ the batch and then spread back over the word positions.
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -128,12 +130,13 @@ def append_columns(docs: DataFrame, compute: Callable[[pa.Array], list], added:
     return source.mapInArrow(run, schema)
 
 
-def sample_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
-                 folds: int = 5, held_out: int = 0) -> tuple[list[str], np.ndarray]:
-    """Texts and 0/1 labels of at most ``per_class`` documents per class, outside the held-out fold.
+def fit_on_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, fit: Callable[[list[str], np.ndarray], Any],
+                  folds: int = 5, held_out: int = 0) -> Any:
+    """What ``fit`` learns from texts and 0/1 labels of at most ``per_class`` documents per class, outside the held-out fold.
 
     Documents are chosen by a hash of their id, so the choice does not depend on
-    how the tables are stored.  Only the chosen texts reach the driver.
+    how the tables are stored.  The chosen texts meet in one task, which trains;
+    only the trained model reaches the driver.
     """
     known = (labels.select("doc_id", F.col(f"`{label}`").cast("int").alias("label"))
              .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
@@ -144,9 +147,16 @@ def sample_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
         chosen = part if chosen is None else chosen.unionByName(part)
     picked = {r["doc_id"]: r["label"] for r in chosen.collect()}
     if not picked:
-        return [], np.zeros(0, np.int64)
-    ids = docs.sparkSession.createDataFrame([(i,) for i in picked], "doc_id long")
-    rows = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-            .where(F.col("text").isNotNull()).collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return [r["text"] for r in rows], np.array([picked[r["doc_id"]] for r in rows], np.int64)
+        return fit([], np.zeros(0, np.int64))
+    ids = docs.sparkSession.createDataFrame(list(picked.items()), "doc_id long, label long")
+    rows = (docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(ids), "doc_id")
+            .where(F.col("text").isNotNull()))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sorted((i, text, y) for batch in batches for i, text, y in zip(*[c.to_pylist() for c in batch.columns]))
+        if found:
+            model = fit([text for _, text, _ in found], np.array([y for _, _, y in found], np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(pickle.dumps(model), 1)], pa.binary())], names=["model"])
+
+    trained = rows.repartition(1).mapInArrow(train, "model binary").collect()
+    return pickle.loads(zlib.decompress(trained[0]["model"])) if trained else fit([], np.zeros(0, np.int64))

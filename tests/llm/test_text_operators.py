@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlab.llm import (fingerprints, language_id, mixing, near_duplicates, packing, quality, suffix_tree_lm,
-                          tool_calls, toxicity, vector_search)
+                          tool_calls, toxicity, vector_search, words)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, Score double"
 WORDS = [f"{a}{b}" for a in ("mar", "ton", "vel", "kis", "dro") for b in ("a", "ino", "eth", "ulo", "ing", "os")]
@@ -111,6 +111,17 @@ def test_quality_and_toxicity_learn_from_labels(docs):
     assert out.columns[-1] == "score" and "Score" not in out.columns and out.where("score < 0.5").count() == docs.count()
 
 
+def test_models_learn_in_a_task_from_texts_outside_the_held_out_fold(spark, docs):
+    labels = spark.createDataFrame([(i, i % 2) for i in [*range(1, 10), 6, 99]], "doc_id long, toxic int")
+    learn = lambda texts, found: (os.getpid(), list(zip(texts, found.tolist())))
+    process, learnt = words.fit_on_sample(docs, labels, "toxic", 100, learn)
+    assert process != os.getpid()
+    own = [(r["doc_id"], r["text"]) for r in docs.collect() if r["doc_id"] and r["text"] is not None]
+    assert learnt == [(text, i % 2) for i, text in sorted(own) if zlib.crc32(str(i).encode()) % 5]
+    assert words.fit_on_sample(docs, labels.limit(0), "toxic", 100, learn)[1] == []
+    assert words.fit_on_sample(docs.limit(0), labels, "toxic", 100, learn)[1] == []
+
+
 def test_fingerprints_follow_the_next_document(docs):
     rows = fingerprints.compare_edited(docs, fingerprints.lexicon(docs), 3).collect()
     own = sorted(((r["doc_id"] or -9, r["text"] or "") for r in docs.collect()))
